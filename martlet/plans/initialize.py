@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.operators.reports import load_status
 from martlet.plans.layout import cluster_events_by_day, cluster_orders_by_day
-from martlet.sinks.storage import _fs_path
+from martlet.sinks.storage import fs_path
 from martlet.sources.generate import generate_events, generate_orders, generate_users
 
 SOURCE_NAMESPACE = "shared_data"
@@ -24,7 +24,7 @@ def initialize_shop_database(spark: SparkSession, root: str, seed: int = 0, n_us
     """
     base = root.rstrip("/")
     src, sandbox = f"{base}/{SOURCE_NAMESPACE}", f"{base}/{SANDBOX_NAMESPACE}"
-    fs, path = _fs_path(spark, sandbox)
+    fs, path = fs_path(spark, sandbox)
     fs.mkdirs(path)
     generate_users(spark, n_users, seed, run_ts).write.mode("overwrite").parquet(f"{src}/users")
     events = cluster_events_by_day(generate_events(spark, n_events, n_users, seed), f"{src}/events")

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martlet.operators.events import EVENT_COLUMNS, deduplicate_events
 from martlet.schemas import EVENTS
-from martlet.sinks.storage import fresh_dir, path_exists
+from martlet.sinks.storage import fs_path, fresh_dir, path_exists
 
 DAY = "event_day"
 INGESTED = T.StructType(EVENTS.fields + [T.StructField(DAY, T.DateType())])
@@ -56,14 +56,27 @@ def merge_event_batch(batch: DataFrame, target: str) -> DataFrame:
     return fresh
 
 
-def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed events under ``source`` (a Parquet file or folder) read as a stream."""
-    reader = spark.readStream.schema(EVENTS)
+def file_stream(spark: SparkSession, source: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet landed under ``source`` read as a stream, oldest files first.
+
+    ``source`` is a folder the landing process adds files to, or a single
+    file, which is watched through its folder with a name filter.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, path = fs_path(spark, source)
+    if fs.isFile(path):
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
 
 
+def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed events under ``source`` (a Parquet file or folder) read as a stream."""
+    return file_stream(spark, source, EVENTS, max_files_per_trigger)
+
+
 def start_event_ingest(stream: DataFrame, target: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start the ingest of ``stream`` into ``target``; progress is kept in ``checkpoint``.

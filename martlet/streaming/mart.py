@@ -27,7 +27,7 @@ from martlet.operators.mart import daily_metrics
 from martlet.plans.mart_jobs import read_mart, upsert_daily_metrics
 from martlet.schemas import EVENTS, MART_COLUMNS, MART_ROW, ORDERS
 from martlet.sinks.storage import fresh_dir, path_exists
-from martlet.streaming.ingest import DAY, INGESTED, merge_event_batch
+from martlet.streaming.ingest import DAY, INGESTED, file_stream, merge_event_batch
 
 ORDER_DAY = "order_day"
 STORED_ORDERS = T.StructType(ORDERS.fields + [T.StructField(ORDER_DAY, T.DateType())])
@@ -125,8 +125,8 @@ def stream_daily_metrics(spark: SparkSession, users: DataFrame, event_source: st
     """Keep a mart under ``root`` current from the two streams; run over what has landed; return it."""
     job = StreamingMart(spark, users, f"{root}/daily_metrics", f"{root}/events", f"{root}/orders", start, end)
     job.initialize()
-    events = _tagged(spark.readStream.schema(EVENTS).parquet(event_source), "event")
-    orders = _tagged(spark.readStream.schema(ORDERS).parquet(order_source), "order")
+    events = _tagged(file_stream(spark, event_source, EVENTS), "event")
+    orders = _tagged(file_stream(spark, order_source, ORDERS), "order")
     query = (
         events.unionByName(orders).writeStream.foreachBatch(job.process)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
