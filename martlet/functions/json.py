@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDF, so executors need not have the
 # library installed to run it.
@@ -44,7 +45,7 @@ def json_kind_of(text: str | None) -> str | None:
     return OBJECT if isinstance(parsed, dict) else VALUE
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def json_kind(texts: pd.Series) -> pd.Series:
     """Vectorised :func:`json_kind_of` over an Arrow batch."""
     return texts.map(json_kind_of, na_action="ignore")

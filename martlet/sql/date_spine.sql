@@ -1,0 +1,3 @@
+SELECT CAST(d AS DATE) AS report_date
+FROM generate_series(TIMESTAMP '2024-06-01', TIMESTAMP '2026-01-31', INTERVAL 1 DAY) AS t(d)
+ORDER BY 1
