@@ -2,8 +2,10 @@
 
 Distinct users are counted with HyperLogLog++ (``approx_count_distinct``),
 which merges fixed-size sketches instead of shuffling every
-``(group, user)`` pair. Relative standard deviation is 1%, well inside the
-5% the reports promise.
+``(group, user)`` pair. The sketch has 2**13 registers, a relative standard
+deviation of about 1.2%, so the 5% the reports promise is over four standard
+deviations away; 2**14 registers would double the per-group state for
+little gain.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from martlet.functions.time import as_date, day_start
 from martlet.operators.events import events_since
 
-RSD = 0.01
+RSD = 0.015
 
 
 def approx_event_distribution(events: DataFrame, as_of, days: int = 7, deduplicated: bool = False) -> DataFrame:
