@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators import approx, dashboard, lateness, mart, quality, reports
+from martlet.operators import approx, dashboard, engagement, lateness, mart, quality, reports
 from martlet.operators.calendar import date_spine as _date_spine
 from martlet.operators.events import deduplicate_events as _deduplicate_events
 from martlet.plans import dashboard as dashboard_job
@@ -122,6 +122,17 @@ def event_activity_report(spark, folder):
     return run.results["event_distribution"]
 
 
+# Engagement ------------------------------------------------------------------
+
+def daily_active_users(spark, folder):
+    return engagement.daily_active_users(_t(spark, folder).events, RANGE_START, RANGE_END)
+
+
+def signup_cohort_retention(spark, folder):
+    t = _t(spark, folder)
+    return engagement.signup_cohort_retention(t.users, t.events)
+
+
 # Approximate reports -------------------------------------------------------
 
 def approx_event_distribution(spark, folder):
