@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.quality import event_quarantine_reasons, order_quarantine_reasons
-from martlet.sinks.storage import fresh_dir
+from martlet.sinks.storage import fresh_dir, remove_own
 from martlet.sinks.tables import write_clustered_by_day
 
 
@@ -32,6 +32,7 @@ def _split(flagged: DataFrame, columns: list[str], clean_path: str, quarantine_p
     staged.filter(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(clean_path)
     staged.filter(F.col("reason").isNotNull()).select(*columns, "reason").write.mode("overwrite").parquet(
         quarantine_path)
+    remove_own(spark, staging)
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 

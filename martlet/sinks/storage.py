@@ -52,3 +52,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created with :func:`fresh_dir`, once nothing reads it."""
+    if "/martlet/" not in path:
+        raise ValueError(f"{path} is not a staging folder of this library")
+    fs, hpath = fs_path(spark, path)
+    fs.delete(hpath, True)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.functions.time import ntz
-from martlet.sinks.storage import fresh_dir, path_exists
+from martlet.sinks.storage import fresh_dir, path_exists, remove_own
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -123,6 +123,7 @@ def upsert(updates: DataFrame, path: str, schema: T.StructType, keys: Sequence[s
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column).parquet(path)
     )
+    remove_own(spark, stage)
     return read_table(spark, path, schema, partition_column)
 
 
@@ -142,6 +143,7 @@ def insert_missing(rows: DataFrame, path: str, schema: T.StructType, keys: Seque
         T.StructType(schema.fields + [T.StructField(partition_column, T.DateType())])
     ).parquet(stage)
     staged.write.mode("append").partitionBy(partition_column).parquet(path)
+    remove_own(spark, stage)
     return read_table(spark, path, schema, partition_column)
 
 
@@ -226,4 +228,5 @@ def append_with_defaults(batch: DataFrame, path: str, schema: T.StructType, defa
             literal = ntz(value) if isinstance(value, dt.datetime) else F.lit(value)
             out_cols.append(literal.cast(f.dataType).alias(f.name))
     staged.select(*out_cols).write.mode("append").parquet(path)
+    remove_own(spark, stage)
     return spark.read.schema(schema).parquet(path)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martlet.operators.events import EVENT_COLUMNS, deduplicate_events
 from martlet.schemas import EVENTS
-from martlet.sinks.storage import fs_path, fresh_dir, path_exists
+from martlet.sinks.storage import fresh_dir, fs_path, path_exists, remove_own
 
 DAY = "event_day"
 INGESTED = T.StructType(EVENTS.fields + [T.StructField(DAY, T.DateType())])
@@ -37,8 +37,8 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INGESTED).parquet(path)
 
 
-def merge_event_batch(batch: DataFrame, target: str) -> DataFrame:
-    """Append the batch's events that are not stored yet; return them (staged, read back)."""
+def merge_event_batch(batch: DataFrame, target: str) -> int:
+    """Append the batch's events that are not stored yet; return how many were appended."""
     spark = batch.sparkSession
     stage = fresh_dir(spark, "ingest")
     first = deduplicate_events(batch).withColumn(DAY, F.to_date("event_date"))
@@ -53,7 +53,9 @@ def merge_event_batch(batch: DataFrame, target: str) -> DataFrame:
     new.write.partitionBy(DAY).parquet(f"{stage}/new")
     fresh = spark.read.schema(INGESTED).parquet(f"{stage}/new")
     fresh.write.mode("append").partitionBy(DAY).parquet(target)
-    return fresh
+    appended = fresh.count()
+    remove_own(spark, stage)
+    return appended
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType,

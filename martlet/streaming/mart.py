@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions.time import as_date
+from martlet.functions.time import as_date, ntz, run_timestamp
 from martlet.operators.mart import daily_metrics
 from martlet.plans.mart_jobs import read_mart, upsert_daily_metrics
 from martlet.schemas import EVENTS, MART_COLUMNS, MART_ROW, ORDERS
-from martlet.sinks.storage import fresh_dir, path_exists
+from martlet.sinks.storage import fresh_dir, path_exists, remove_own
 from martlet.streaming.ingest import DAY, INGESTED, file_stream, merge_event_batch
 
 ORDER_DAY = "order_day"
@@ -50,6 +50,7 @@ def merge_order_batch(batch: DataFrame, target: str) -> None:
         stored = spark.read.schema(STORED_ORDERS).parquet(target).join(F.broadcast(days), ORDER_DAY, "left_semi")
         staged = staged.join(stored.select("order_id", ORDER_DAY), ["order_id", ORDER_DAY], "left_anti")
     staged.write.mode("append").partitionBy(ORDER_DAY).parquet(target)
+    remove_own(spark, stage)
 
 
 def _tagged(df: DataFrame, kind: str) -> DataFrame:
@@ -90,7 +91,7 @@ class StreamingMart:
             return
         rows = daily_metrics(self.users, _empty(self.spark, INGESTED), _empty(self.spark, STORED_ORDERS),
                              self.start, self.end, events_deduplicated=True)
-        upsert_daily_metrics(rows.withColumn("created_at", F.lit(None).cast("timestamp_ntz")), self.mart)
+        upsert_daily_metrics(rows.withColumn("created_at", ntz(run_timestamp())), self.mart)
 
     def process(self, batch: DataFrame, _batch_id: int) -> None:
         events = batch.filter(F.col(KIND) == "event").select(*[f.name for f in EVENTS.fields])
@@ -112,7 +113,7 @@ class StreamingMart:
         rows = (
             daily_metrics(self.users, ev, od, lo, hi, events_deduplicated=True)
             .join(F.broadcast(touched), "report_date", "left_semi")
-            .withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+            .withColumn("created_at", ntz(run_timestamp()))
         )
         upsert_daily_metrics(rows.select(*MART_COLUMNS), self.mart)
 
