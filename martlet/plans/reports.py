@@ -17,6 +17,9 @@ from martlet.operators.reports import event_distribution, premium_by_country, to
 
 log = logging.getLogger(__name__)
 
+# Rows of a report written to the log when no sink is given.
+LOGGED_ROWS = 50
+
 
 @dataclass
 class ReportRun:
@@ -38,8 +41,8 @@ def daily_user_report(events: DataFrame, users: DataFrame, as_of, sink: str | No
     if sink:
         run.results["yesterday_events_by_type"] = _store(by_type, sink, "yesterday_events_by_type")
     else:
-        # One row per event type: the printed report of the first step.
-        for row in by_type.collect():
+        # The printed report of the first step: the most frequent types, a bounded head.
+        for row in by_type.limit(LOGGED_ROWS).collect():
             log.info("yesterday %s: %s", row["event_type"], row["event_count"])
         run.results["yesterday_events_by_type"] = by_type
     run.results["premium_by_country"] = premium_by_country(users, 10)
