@@ -25,13 +25,15 @@ def exact_mean(total: Column, count: Column, places: int, out_type: str) -> Colu
 def half_up_ratio(num: Column, den: Column, places: int) -> Column:
     """Non-negative ``num / den`` rounded half up to ``places``, as a scaled integer.
 
-    Integer arithmetic: ``(2 * num * 10**places + den) div (2 * den)``.
-    NULL when ``den`` is 0.
+    Integer arithmetic, ``(2 * num * 10**places + den) div (2 * den)``, done in
+    ``decimal(38,0)`` so large sums (microseconds, say) cannot overflow a
+    ``bigint`` on the way. NULL when ``den`` is 0.
     """
     scale = 10 ** places
+    n, d = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
     return F.when(
         den > 0,
-        F.call_function("div", num * F.lit(2 * scale) + den, den * F.lit(2)),
+        F.call_function("div", n * F.lit(2 * scale) + d, d * F.lit(2)),
     )
 
 

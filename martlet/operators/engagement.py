@@ -104,3 +104,42 @@ def _empty_retention(users: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("cohort_size"), F.lit(None).cast("bigint").alias("active_users"),
         F.lit(None).cast("decimal(4,1)").alias("retention_pct"),
     )
+
+
+def session_summary(events: DataFrame, start, end, deduplicated: bool = False) -> DataFrame:
+    """Per day: visits (sessions) that started that day, their events, length and bounces.
+
+    A session is the events (earliest copies) sharing a ``session_id``;
+    events without one belong to no session. A session starts at its first
+    event and lasts until its last; it is a bounce when it has one event.
+    ``avg_events`` and ``avg_duration_seconds`` are exact means rounded half
+    up to two and one decimals. Days of the range without a session start
+    are absent.
+
+    Sessions are reduced with partial aggregates (count, first and last
+    time), so even a session of millions of robot events is one row per
+    task before the shuffle by ``session_id``.
+    """
+    first, last = as_date(start), as_date(end)
+    cols = ["event_date", "session_id"]
+    ev = events.select("event_id", *cols) if deduplicated else first_ingested(events, cols)
+    sessions = (
+        ev.filter(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("event_date").alias("t0"), F.max("event_date").alias("t1"))
+        .filter((F.col("t0") >= day_start(first)) & (F.col("t0") < next_day_start(last)))
+    )
+    seconds = F.timestamp_diff("MICROSECOND", F.col("t0"), F.col("t1"))
+    per_day = sessions.groupBy(day_of(F.col("t0")).alias("report_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("n").alias("events"),
+        F.count_if(F.col("n") == 1).alias("bounces"),
+        F.sum(seconds).alias("_micros"),
+    )
+    return per_day.select(
+        "report_date", "sessions", F.col("events").cast("bigint").alias("events"), "bounces",
+        exact_ratio(F.col("events"), F.col("sessions"), 2, "decimal(20,2)").alias("avg_events"),
+        exact_ratio(F.col("_micros"), F.col("sessions").cast("decimal(38,0)") * F.lit(1_000_000), 1,
+                    "decimal(20,1)")
+        .alias("avg_duration_seconds"),
+    ).orderBy("report_date")

@@ -128,6 +128,10 @@ def daily_active_users(spark, folder):
     return engagement.daily_active_users(_t(spark, folder).events, RANGE_START, RANGE_END)
 
 
+def session_summary(spark, folder):
+    return engagement.session_summary(_t(spark, folder).events, RANGE_START, RANGE_END)
+
+
 def signup_cohort_retention(spark, folder):
     t = _t(spark, folder)
     return engagement.signup_cohort_retention(t.users, t.events)
