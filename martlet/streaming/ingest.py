@@ -4,17 +4,19 @@ Each micro-batch is merged by :func:`merge_event_batch`:
 
 1. the batch is reduced to each event's earliest-ingested row;
 2. events already stored are removed by an anti-join on ``event_id``
-   against the stored ids of the days the batch touches (partition
-   pruning keeps this to a few day folders, and only the id column);
+   against the stored ids within the batch's id range, whatever day they
+   were stored under; only the id column is read, and Parquet row groups
+   whose id range misses the batch's are skipped;
 3. the remaining rows are appended under their own ``event_day``, however
-   late they arrive.
+   late they arrive, each file sorted by ``event_id`` so its row-group
+   statistics stay narrow.
 
 The stream reads in ingestion order, so the first stored copy of an event is
 its earliest. A replayed batch (after a stop between the write and the
 offset commit) finds its rows stored and appends nothing, so a restart from
-the checkpoint neither loses nor duplicates events. Redelivered copies
-repeat their event's payload, date included, which is why the stored-id
-check may stay within the touched days.
+the checkpoint neither loses nor duplicates events. The stored-id check is
+exact for any copy; it reads little when the app's ids grow with time, as
+sequential ids do.
 """
 
 from __future__ import annotations
@@ -44,13 +46,17 @@ def merge_event_batch(batch: DataFrame, target: str) -> int:
     first = deduplicate_events(batch).withColumn(DAY, F.to_date("event_date"))
     first.write.parquet(f"{stage}/batch")
     staged = spark.read.schema(INGESTED).parquet(f"{stage}/batch")
+    lo, hi = staged.agg(F.min("event_id"), F.max("event_id")).first()
+    if lo is None:
+        remove_own(spark, stage)
+        return 0
     if path_exists(spark, target):
-        days = staged.select(DAY).distinct()
-        stored_ids = read_ingested(spark, target).join(F.broadcast(days), DAY, "left_semi").select("event_id", DAY)
-        new = staged.join(stored_ids, ["event_id", DAY], "left_anti").select(*EVENT_COLUMNS, DAY)
+        stored_ids = read_ingested(spark, target).select("event_id").filter(
+            F.col("event_id").between(F.lit(lo), F.lit(hi)))
+        new = staged.join(stored_ids, "event_id", "left_anti").select(*EVENT_COLUMNS, DAY)
     else:
         new = staged
-    new.write.partitionBy(DAY).parquet(f"{stage}/new")
+    new.sortWithinPartitions(DAY, "event_id").write.partitionBy(DAY).parquet(f"{stage}/new")
     fresh = spark.read.schema(INGESTED).parquet(f"{stage}/new")
     fresh.write.mode("append").partitionBy(DAY).parquet(target)
     appended = fresh.count()

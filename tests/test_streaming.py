@@ -114,3 +114,19 @@ def test_bounded_counts_close_days_once(spark, landed, tmp_path):
     assert max(got) < max(exact)
     assert sum(got.values()) > 0.9 * sum(exact[d] for d in got)
     assert min(got) == dt.date(2024, 6, 1)
+
+
+def test_copy_with_another_date_is_recognised(spark, tmp_path):
+    from martlet.schemas import EVENTS
+    target = str(tmp_path / "events")
+    t = dt.datetime
+    first = spark.createDataFrame([(1, 5, "click", t(2025, 1, 1, 23, 0), "web", None, "{}", t(2025, 1, 1, 23, 1))],
+                                  EVENTS)
+    # A made-up redelivery of event 1 whose device clock moved it to the next day.
+    again = spark.createDataFrame([(1, 5, "click", t(2025, 1, 2, 0, 30), "web", None, "{}", t(2025, 1, 2, 5, 0)),
+                                   (2, 5, "click", t(2025, 1, 2, 1, 0), "web", None, "{}", t(2025, 1, 2, 5, 0))],
+                                  EVENTS)
+    assert ingest.merge_event_batch(first, target) == 1
+    assert ingest.merge_event_batch(again, target) == 1
+    rows = sorted((r["event_id"], r["event_day"]) for r in ingest.read_ingested(spark, target).collect())
+    assert rows == [(1, dt.date(2025, 1, 1)), (2, dt.date(2025, 1, 2))]
