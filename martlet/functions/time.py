@@ -48,6 +48,22 @@ def next_day_start(day) -> Column:
     return ntz(as_date(day) + dt.timedelta(days=1))
 
 
+def prune_days(df, day_column: str, first=None, last=None):
+    """Bound ``day_column`` (a stored partition column) to ``[first, last]`` when the frame has it.
+
+    The day column of a day-clustered table equals the date of its time
+    column, so the bound changes no result; it lets Spark skip day folders
+    that a bound on the time column alone cannot.
+    """
+    if day_column not in df.columns:
+        return df
+    if first is not None:
+        df = df.filter(F.col(day_column) >= F.lit(as_date(first)))
+    if last is not None:
+        df = df.filter(F.col(day_column) <= F.lit(as_date(last)))
+    return df
+
+
 def day_of(ts: Column) -> Column:
     """Calendar day of a ``timestamp_ntz`` column."""
     return F.to_date(ts)

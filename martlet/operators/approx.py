@@ -27,8 +27,8 @@ def approx_event_distribution(events: DataFrame, as_of, days: int = 7, deduplica
     ``events_per_user`` is ``event_count / max(unique_users, 1)`` using the
     returned approximate count, as a double.
     """
-    start = day_start(as_date(as_of) - dt.timedelta(days=days))
-    ev = events_since(events, start, deduplicated, ["user_id", "event_type"])
+    first_day = as_date(as_of) - dt.timedelta(days=days)
+    ev = events_since(events, day_start(first_day), deduplicated, ["user_id", "event_type"], first_day)
     return (
         ev.groupBy("event_type")
         .agg(F.count(F.lit(1)).alias("event_count"), F.approx_count_distinct("user_id", RSD).alias("unique_users"))

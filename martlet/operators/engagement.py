@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.exact import exact_ratio
-from martlet.functions.time import as_date, day_of, day_start, days_between, next_day_start
+from martlet.functions.time import as_date, day_of, day_start, days_between, next_day_start, prune_days
 from martlet.operators.calendar import date_spine
 from martlet.operators.events import first_ingested
 from martlet.operators.mart import BROADCAST_MAX_DAYS
@@ -26,7 +26,10 @@ def daily_active_users(events: DataFrame, start, end, deduplicated: bool = False
     """
     first, last = as_date(start), as_date(end)
     cols = ["event_date", "user_id"]
-    ev = events.select("event_id", *cols) if deduplicated else first_ingested(events, cols)
+    if deduplicated:
+        ev = prune_days(events, "event_day", first, last).select("event_id", *cols)
+    else:
+        ev = first_ingested(events, cols)
     per_day = (
         ev.filter((F.col("event_date") >= day_start(first)) & (F.col("event_date") < next_day_start(last)))
         .groupBy(day_of(F.col("event_date")).alias("report_date"))
@@ -122,7 +125,11 @@ def session_summary(events: DataFrame, start, end, deduplicated: bool = False) -
     """
     first, last = as_date(start), as_date(end)
     cols = ["event_date", "session_id"]
-    ev = events.select("event_id", *cols) if deduplicated else first_ingested(events, cols)
+    if deduplicated:
+        # Only a lower bound: a session that starts in the range may run past its end.
+        ev = prune_days(events, "event_day", first).select("event_id", *cols)
+    else:
+        ev = first_ingested(events, cols)
     sessions = (
         ev.filter(F.col("session_id").isNotNull())
         .groupBy("session_id")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.functions.time import prune_days
+
 EVENT_COLUMNS = [
     "event_id", "user_id", "event_type", "event_date",
     "platform", "session_id", "properties", "ingested_at",
@@ -66,8 +68,12 @@ def deduplicate_events(events: DataFrame) -> DataFrame:
     return first_ingested(events).select(*EVENT_COLUMNS)
 
 
+def _pruned(events: DataFrame, first, last=None) -> DataFrame:
+    return prune_days(events, "event_day", first, last)
+
+
 def events_since(events: DataFrame, start_ts, deduplicated: bool = False,
-                 columns: Sequence[str] = ("user_id", "event_type")) -> DataFrame:
+                 columns: Sequence[str] = ("user_id", "event_type"), start_day=None) -> DataFrame:
     """Events (one row each) whose ``event_date`` is at or after ``start_ts``.
 
     There is no upper bound: rows dated after the run count too. With
@@ -77,13 +83,19 @@ def events_since(events: DataFrame, start_ts, deduplicated: bool = False,
     each event is chosen first and the bound applies to it.
     """
     cols = list(dict.fromkeys(["event_date", *columns]))
-    ev = events.select("event_id", *cols) if deduplicated else first_ingested(events, cols)
+    if deduplicated:
+        ev = _pruned(events, start_day).select("event_id", *cols)
+    else:
+        ev = first_ingested(events, cols)
     return ev.filter(F.col("event_date") >= start_ts)
 
 
 def events_between(events: DataFrame, lo_ts, hi_ts, deduplicated: bool = False,
-                   columns: Sequence[str] = ("event_type",)) -> DataFrame:
+                   columns: Sequence[str] = ("event_type",), first_day=None, last_day=None) -> DataFrame:
     """Events (one row each) with ``lo_ts <= event_date < hi_ts``."""
     cols = list(dict.fromkeys(["event_date", *columns]))
-    ev = events.select("event_id", *cols) if deduplicated else first_ingested(events, cols)
+    if deduplicated:
+        ev = _pruned(events, first_day, last_day).select("event_id", *cols)
+    else:
+        ev = first_ingested(events, cols)
     return ev.filter((F.col("event_date") >= lo_ts) & (F.col("event_date") < hi_ts))

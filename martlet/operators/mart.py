@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.exact import exact_mean
-from martlet.functions.time import as_date, day_of, day_start, days_between, next_day_start
+from martlet.functions.time import as_date, day_of, day_start, days_between, next_day_start, prune_days
 from martlet.operators.calendar import date_spine
 from martlet.operators.events import first_ingested
 
@@ -82,7 +82,10 @@ def cumulative_users(users: DataFrame, start, end) -> DataFrame:
 
 def events_per_day(events: DataFrame, start, end, deduplicated: bool = False) -> DataFrame:
     """``report_date, total_events``: events per day of the range, each event once."""
-    ev = events.select("event_id", "event_date") if deduplicated else first_ingested(events, ["event_date"])
+    if deduplicated:
+        ev = prune_days(events, "event_day", start, end).select("event_id", "event_date")
+    else:
+        ev = first_ingested(events, ["event_date"])
     return (
         ev.filter((F.col("event_date") >= day_start(start)) & (F.col("event_date") < next_day_start(end)))
         .groupBy(day_of(F.col("event_date")).alias("report_date"))
@@ -101,7 +104,7 @@ def orders_per_day(orders: DataFrame, start, end, avg_scope: str = "completed")
         raise ValueError(f"avg_scope must be 'completed' or 'all', not {avg_scope!r}")
     completed = F.col("status") == F.lit(COMPLETED)
     agg = (
-        orders.filter((F.col("order_date") >= day_start(start)) & (F.col("order_date") < next_day_start(end)))
+        prune_days(orders, "order_day", start, end).filter((F.col("order_date") >= day_start(start)) & (F.col("order_date") < next_day_start(end)))
         .groupBy(day_of(F.col("order_date")).alias("report_date"))
         .agg(
             F.count(F.lit(1)).alias("total_orders"),

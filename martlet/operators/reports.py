@@ -81,15 +81,21 @@ def premium_by_country(users: DataFrame, n: int = 10) -> DataFrame:
 def yesterday_events_by_type(events: DataFrame, as_of, deduplicated: bool = False) -> DataFrame:
     """``event_type, event_count`` for events dated in ``[as_of - 1 day, as_of)``."""
     d = as_date(as_of)
-    ev = events_between(events, day_start(d - dt.timedelta(days=1)), day_start(d), deduplicated, ["event_type"])
+    yesterday = d - dt.timedelta(days=1)
+    ev = events_between(events, day_start(yesterday), day_start(d), deduplicated, ["event_type"],
+                        yesterday, yesterday)
     return (
         ev.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
         .orderBy(F.desc("event_count"), F.asc_nulls_last("event_type"))
     )
 
 
+def _window_first_day(as_of, days: int) -> dt.date:
+    return as_date(as_of) - dt.timedelta(days=days)
+
+
 def _window_start(as_of, days: int):
-    return day_start(as_date(as_of) - dt.timedelta(days=days))
+    return day_start(_window_first_day(as_of, days))
 
 
 def event_distribution(events: DataFrame, as_of, days: int = 7, deduplicated: bool = False) -> DataFrame:
@@ -97,7 +103,8 @@ def event_distribution(events: DataFrame, as_of, days: int = 7, deduplicated: bo
 
     ``events_per_user`` is ``event_count / max(unique_users, 1)`` to one decimal.
     """
-    ev = events_since(events, _window_start(as_of, days), deduplicated, ["user_id", "event_type"])
+    ev = events_since(events, _window_start(as_of, days), deduplicated, ["user_id", "event_type"],
+                      _window_first_day(as_of, days))
     return (
         ev.groupBy("event_type")
         .agg(F.count(F.lit(1)).alias("event_count"), F.count_distinct("user_id").alias("unique_users"))
@@ -131,7 +138,8 @@ def top_active_users(events: DataFrame, users: DataFrame, as_of, days: int = 7,
     namesakes in one country merge, as the report has always grouped by name.
     ``event_types_used`` counts distinct event types.
     """
-    ev = events_since(events, _window_start(as_of, days), deduplicated, ["user_id", "event_type"])
+    ev = events_since(events, _window_start(as_of, days), deduplicated, ["user_id", "event_type"],
+                      _window_first_day(as_of, days))
     per_user = user_type_counts(ev)
     return (
         per_user.join(users.select("user_id", "username", "country"), "user_id", "inner")
