@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlet.functions.time import prune_days
 
@@ -21,42 +20,29 @@ EVENT_COLUMNS = [
 ]
 
 
-_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
-
-
 def first_ingested(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``event_id``: the values of its row with the earliest ``ingested_at``.
 
     Only ``event_id`` and ``columns`` (default: all) are carried through the
     shuffle by ``event_id``, so a count by day moves three narrow columns
-    rather than whole rows. ``event_id`` is near-unique, so that shuffle is
-    not skewed however hot a user is. Rows that share ``event_id`` and
-    ``ingested_at`` are copies, so any of them may be kept.
-
-    The physical form follows the carried columns: when all are fixed-width
-    a per-column ``min_by`` runs as a hash aggregate with a map-side partial
-    step; with text columns, whose ``min_by`` buffers would force a sort-based
-    aggregate with two sorts, a ``row_number`` window over ``event_id`` needs
-    one exchange and one sort.
+    rather than whole rows. Rows that share ``event_id`` and ``ingested_at``
+    are copies, so a per-column ``min_by`` takes the values of one row.
+
+    It is an aggregate with a map-side partial step, so the copies of an
+    event collapse in each task before the shuffle: even one event landed
+    millions of times reaches a single reducer as one row per map task.
+    With only fixed-width columns it runs as a hash aggregate; text columns
+    make Spark sort instead. (A ``row_number`` window measured faster on
+    whole rows at sf0.1, but it sends every copy of an event to one task.)
     """
     wanted = [c for c in (columns or EVENT_COLUMNS) if c != "event_id"]
     if not wanted:
         return events.select("event_id").distinct()
-    types = {f.name: f.dataType for f in events.schema.fields}
-    if all(isinstance(types[c], _FIXED_WIDTH) for c in wanted):
-        aggs = [
-            F.min("ingested_at").alias(c) if c == "ingested_at" else F.min_by(c, "ingested_at").alias(c)
-            for c in wanted
-        ]
-        return events.groupBy("event_id").agg(*aggs)
-    order = Window.partitionBy("event_id").orderBy("ingested_at")
-    keep = list(dict.fromkeys(["event_id", *wanted, "ingested_at"]))
-    return (
-        events.select(*keep)
-        .withColumn("_copy", F.row_number().over(order))
-        .filter(F.col("_copy") == 1)
-        .select("event_id", *wanted)
-    )
+    aggs = [
+        F.min("ingested_at").alias(c) if c == "ingested_at" else F.min_by(c, "ingested_at").alias(c)
+        for c in wanted
+    ]
+    return events.groupBy("event_id").agg(*aggs)
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:

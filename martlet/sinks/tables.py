@@ -158,20 +158,24 @@ def write_clustered_by_day(df: DataFrame, path: str, time_column: str, day_colum
                            partitions: int | None = None) -> DataFrame:
     """Store ``df`` partitioned by the calendar day of ``time_column``, sorted within each day.
 
-    Rows are range-partitioned on ``(day, *sort_columns, tiebreak)`` and
-    sorted within each task, so every file holds one contiguous,
-    sorted slice of a day; a hot day or a hot user is split across tasks by
-    the range boundaries instead of landing in one. A read filtered on the
-    day column touches only that day's folder. Every row is kept. Returns
-    the stored table read back.
+    Rows are range-partitioned on ``(day, *sort_columns, tiebreak, row
+    position)`` and sorted within each task, so every file holds one
+    contiguous, sorted slice of a day. A hot day, a hot user, or even a
+    single row repeated millions of times is split across tasks by the range
+    boundaries instead of landing in one: the row's position in its input
+    split makes every key distinct. A read filtered on the day column
+    touches only that day's folder. Every row is kept. Returns the stored
+    table read back.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with_day = df.withColumn(day_column, F.to_date(F.col(time_column)))
+    with_day = df.withColumn(day_column, F.to_date(F.col(time_column))).withColumn(
+        "_pos", F.monotonically_increasing_id())
     order = [day_column, *sort_columns] + ([tiebreak] if tiebreak else [])
     (
-        with_day.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in order])
+        with_day.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in [*order, "_pos"]])
         .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order])
+        .drop("_pos")
         .write.mode("overwrite").partitionBy(day_column).parquet(path)
     )
     out = spark.read.parquet(path)

@@ -140,3 +140,19 @@ def test_cluster_orders_by_day_sorted_within_day(spark, tables, tmp_path):
         users = [r[0] for r in spark.read.parquet(f).select("user_id").collect()]
         keys = [(u is None, u or 0) for u in users]
         assert keys == sorted(keys)
+
+
+def test_cluster_splits_one_hot_row_across_tasks(spark, tmp_path):
+    from martlet.schemas import EVENTS
+    ts = dt.datetime(2025, 1, 1, 12, 0)
+    # Made-up landing: one event redelivered 20,000 times, next to a few ordinary ones.
+    hot = spark.range(20000).select(
+        F.lit(1).cast("bigint").alias("event_id"), F.lit(7).cast("bigint").alias("user_id"),
+        F.lit("page_view").alias("event_type"), F.lit(ts).cast("timestamp_ntz").alias("event_date"),
+        F.lit("web").alias("platform"), F.lit(None).cast("string").alias("session_id"),
+        F.lit("{}").alias("properties"), F.lit(ts).cast("timestamp_ntz").alias("ingested_at"))
+    other = spark.createDataFrame([(i, i, "click", ts, "ios", None, "{}", ts) for i in range(2, 50)], EVENTS)
+    out = cluster_events_by_day(hot.unionByName(other).repartition(8), str(tmp_path / "events"), partitions=8)
+    assert out.count() == 20048
+    day = tmp_path / "events" / "event_day=2025-01-01"
+    assert len([f for f in day.iterdir() if f.name.endswith(".parquet")]) >= 4
