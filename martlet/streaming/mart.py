@@ -39,30 +39,37 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def merge_order_batch(batch: DataFrame, target: str) -> None:
-    """Append the batch's orders whose ``order_id`` is not stored yet (within their days)."""
+    """Append the batch's orders whose ``order_id`` is not stored yet, under their ``order_day``.
+
+    Stored ids are checked within the batch's id range (only the id column,
+    row groups skipped by their statistics), so a replayed batch adds nothing.
+    """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["order_id"]).withColumn(ORDER_DAY, F.to_date("order_date"))
     stage = fresh_dir(spark, "orders")
     rows.write.parquet(f"{stage}/batch")
     staged = spark.read.schema(STORED_ORDERS).parquet(f"{stage}/batch")
-    if path_exists(spark, target):
-        days = staged.select(ORDER_DAY).distinct()
-        stored = spark.read.schema(STORED_ORDERS).parquet(target).join(F.broadcast(days), ORDER_DAY, "left_semi")
-        staged = staged.join(stored.select("order_id", ORDER_DAY), ["order_id", ORDER_DAY], "left_anti")
-    staged.write.mode("append").partitionBy(ORDER_DAY).parquet(target)
+    lo, hi = staged.agg(F.min("order_id"), F.max("order_id")).first()
+    if lo is not None:
+        if path_exists(spark, target):
+            stored = spark.read.schema(STORED_ORDERS).parquet(target).select("order_id").filter(
+                F.col("order_id").between(F.lit(lo), F.lit(hi)))
+            staged = staged.join(stored, "order_id", "left_anti").select(*STORED_ORDERS.fieldNames())
+        (staged.sortWithinPartitions(ORDER_DAY, "order_id")
+         .write.mode("append").partitionBy(ORDER_DAY).parquet(target))
     remove_own(spark, stage)
 
 
+# The columns of both streams, so that events and orders can share one stream.
+_UNION_FIELDS = list({f.name: f for f in EVENTS.fields + ORDERS.fields}.values())
+
+
 def _tagged(df: DataFrame, kind: str) -> DataFrame:
-    cols = []
-    for f in EVENTS.fields + ORDERS.fields:
-        if f.name in [c.name for c in cols]:
-            continue
-        cols.append(f)
     present = set(df.columns)
     return df.select(
         F.lit(kind).alias(KIND),
-        *[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in cols],
+        *[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in _UNION_FIELDS],
     )
 
 
