@@ -22,6 +22,7 @@ from martlet.operators.quality import (
     check_mart_fresh, check_mart_invariants, raise_if_not_fresh, raise_on_blocking,
 )
 from martlet.schemas import MART, MART_COLUMNS
+from martlet.sinks import catalog
 from martlet.sinks.storage import list_names, mark_done, path_exists
 from martlet.sinks.tables import create_table, insert_missing, month_of, read_table, upsert
 
@@ -40,18 +41,28 @@ def store_mart(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     return read_mart(spark, path)
 
 
-def create_daily_metrics_table(spark: SparkSession, path: str) -> DataFrame:
-    """Create the mart table at ``path`` if absent, keeping any stored rows; returns it."""
+def create_daily_metrics_table(spark: SparkSession, path: str, table_name: str | None = None) -> DataFrame:
+    """Create the mart table at ``path`` if absent, keeping any stored rows; returns it.
+
+    With ``table_name`` (for example ``sandbox.daily_metrics``) the namespace
+    and a catalog table over ``path`` are created too, if absent.
+    """
     create_table(spark, path, MART, PARTITION)
+    if table_name:
+        catalog.register(spark, table_name, path, MART, PARTITION)
     return read_mart(spark, path)
 
 
-def upsert_daily_metrics(updates: DataFrame, path: str) -> DataFrame:
+def upsert_daily_metrics(updates: DataFrame, path: str, table_name: str | None = None) -> DataFrame:
     """Insert or replace mart rows by ``report_date``; other days stay as stored.
 
-    Fails on repeated update days with the target unchanged. Returns the stored mart.
+    Fails on repeated update days with the target unchanged. A catalog table
+    ``table_name`` over ``path`` is refreshed afterwards. Returns the stored mart.
     """
-    return upsert(updates.select(*MART_COLUMNS), path, MART, ["report_date"], PARTITION, month_of("report_date"))
+    out = upsert(updates.select(*MART_COLUMNS), path, MART, ["report_date"], PARTITION, month_of("report_date"))
+    if table_name:
+        catalog.refresh(updates.sparkSession, table_name)
+    return out
 
 
 def _stamped(rows: DataFrame, run: dt.datetime) -> DataFrame:
@@ -59,26 +70,29 @@ def _stamped(rows: DataFrame, run: dt.datetime) -> DataFrame:
 
 
 def refresh_daily_metrics(users: DataFrame, events: DataFrame, orders: DataFrame, path: str,
-                          as_of=None, run_ts=None, events_deduplicated: bool = False) -> DataFrame:
+                          as_of=None, run_ts=None, events_deduplicated: bool = False,
+                          table_name: str | None = None) -> DataFrame:
     """The daily job: create the table if absent, upsert yesterday's row, confirm it is stored.
 
     ``as_of`` and ``run_ts`` are resolved once (default: now, UTC). Steps run
     in order and the first failure stops the job; every step is safe to
-    rerun. Returns the stored mart.
+    rerun. With ``table_name`` the mart is also kept as a catalog table.
+    Returns the stored mart.
     """
     run = run_timestamp(run_ts)
     day = as_date(as_of) if as_of is not None else run.date()
     spark = users.sparkSession
-    create_table(spark, path, MART, PARTITION)
+    create_daily_metrics_table(spark, path, table_name)
     row = _stamped(daily_metrics_day(users, events, orders, day, events_deduplicated=events_deduplicated), run)
-    upsert_daily_metrics(row, path)
+    upsert_daily_metrics(row, path, table_name)
     mart = read_mart(spark, path)
     raise_if_not_fresh(check_mart_fresh(mart, day))
     return mart
 
 
 def backfill_daily_metrics(users: DataFrame, events: DataFrame, orders: DataFrame, path: str,
-                           start, end, run_ts=None, events_deduplicated: bool = False) -> DataFrame:
+                           start, end, run_ts=None, events_deduplicated: bool = False,
+                           table_name: str | None = None) -> DataFrame:
     """Fill or repair every day from ``start`` to ``end`` in one job, then check the mart's rules.
 
     Stale stored values in the range are replaced; rows outside it stay.
@@ -87,9 +101,9 @@ def backfill_daily_metrics(users: DataFrame, events: DataFrame, orders: DataFram
     """
     run = run_timestamp(run_ts)
     spark = users.sparkSession
-    create_table(spark, path, MART, PARTITION)
+    create_daily_metrics_table(spark, path, table_name)
     rows = _stamped(daily_metrics(users, events, orders, start, end, events_deduplicated=events_deduplicated), run)
-    upsert_daily_metrics(rows, path)
+    upsert_daily_metrics(rows, path, table_name)
     mart = read_mart(spark, path)
     raise_on_blocking(check_mart_invariants(mart))
     return mart

@@ -156,3 +156,16 @@ def test_cluster_splits_one_hot_row_across_tasks(spark, tmp_path):
     assert out.count() == 20048
     day = tmp_path / "events" / "event_day=2025-01-01"
     assert len([f for f in day.iterdir() if f.name.endswith(".parquet")]) >= 4
+
+
+def test_catalog_table_over_stored_mart(spark, tmp_path):
+    from martlet.sinks import catalog
+    path = str(tmp_path / "mart")
+    mart_jobs.create_daily_metrics_table(spark, path, "sandbox_test.daily_metrics")
+    assert spark.table("sandbox_test.daily_metrics").count() == 0
+    mart_jobs.upsert_daily_metrics(mart_of(spark, [row(D(2024, 2, 27)), row(D(2024, 3, 1))]), path)
+    catalog.refresh(spark, "sandbox_test.daily_metrics")
+    got = spark.sql("SELECT count(*), min(report_date) FROM sandbox_test.daily_metrics").first()
+    assert tuple(got) == (2, D(2024, 2, 27))
+    mart_jobs.create_daily_metrics_table(spark, path, "sandbox_test.daily_metrics")
+    assert spark.table("sandbox_test.daily_metrics").count() == 2
