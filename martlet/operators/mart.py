@@ -149,7 +149,10 @@ def daily_metrics(users: DataFrame, events: DataFrame, orders: DataFrame, start,
             F.coalesce("total_revenue", F.lit(0)).cast("decimal(12,2)").alias("total_revenue"),
             F.coalesce("avg_order_amount", F.lit(0)).cast("decimal(10,2)").alias("avg_order_amount"),
         )
-        .orderBy("report_date")
+        # The running-total window already holds the day rows in one partition,
+        # so a local sort orders them without a sampling job and a range exchange.
+        .coalesce(1)
+        .sortWithinPartitions("report_date")
     )
 
 
