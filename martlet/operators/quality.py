@@ -125,21 +125,25 @@ def raise_on_blocking(findings: DataFrame) -> list:
     return [r for r in rows if not r["blocking"] and r["violations"] > 0]
 
 
-def check_primary_keys(tables: Iterable[tuple[str, str, DataFrame]]) -> DataFrame:
+def check_primary_keys(tables: Iterable[tuple[str, str | Sequence[str], DataFrame]]) -> DataFrame:
     """``table_name, key_column, duplicate_keys, null_keys`` for each ``(name, key, df)``.
 
-    ``duplicate_keys`` counts distinct non-NULL keys stored on more than one
-    row; ``null_keys`` counts rows whose key is NULL.
+    ``key`` is a column or a list of columns (reported comma-separated).
+    ``duplicate_keys`` counts distinct keys without NULL parts stored on more
+    than one row; ``null_keys`` counts rows with a NULL key part. Counting
+    per key is a partial aggregate, so a key repeated on a third of all rows
+    is a few rows by the time it is shuffled.
     """
     parts = []
     for name, key, df in tables:
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        keys = [key] if isinstance(key, str) else list(key)
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
         parts.append(
             per_key.agg(
-                F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("duplicate_keys"),
-                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
-                .alias("null_keys"),
-            ).select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
+                F.count_if(~any_null & (F.col("_n") > 1)).alias("duplicate_keys"),
+                F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+            ).select(F.lit(name).alias("table_name"), F.lit(", ".join(keys)).alias("key_column"),
                      "duplicate_keys", "null_keys")
         )
     return reduce(DataFrame.unionByName, parts)

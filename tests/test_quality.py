@@ -168,3 +168,9 @@ def test_order_quarantine_reasons(spark):
     got = sorted((r["order_id"], r["reason"]) for r in
                  quality.order_quarantine_reasons(orders, users).filter("reason is not null").collect())
     assert got == [(1, "bad_amount"), (2, "bad_currency"), (3, "bad_status"), (4, "orphan_user")]
+
+
+def test_composite_primary_key(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (None, "b"), (2, None), (2, None)], "k1 int, k2 string")
+    got = [tuple(r) for r in quality.check_primary_keys([("t", ["k1", "k2"], df)]).collect()]
+    assert got == [("t", "k1, k2", 1, 3)]
