@@ -1,4 +1,4 @@
-"""Engagement over time: daily active users and sign-up cohort retention.
+"""Engagement: daily active users, sessions, sign-up cohort retention and the purchase funnel.
 
 Both reduce events to one row per user and period before anything meets
 the users table, so a hot user (a robot making a tenth of all events) is a
@@ -7,6 +7,8 @@ handful of rows by the time it is shuffled or joined.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,3 +152,50 @@ def session_summary(events: DataFrame, start, end, deduplicated: bool = False) -
                     "decimal(20,1)")
         .alias("avg_duration_seconds"),
     ).orderBy("report_date")
+
+
+# The shop's purchase funnel, in order.
+FUNNEL_STEPS = ["page_view", "add_to_cart", "checkout", "purchase"]
+
+
+def conversion_funnel(events: DataFrame, as_of, days: int = 7, steps=FUNNEL_STEPS,
+                      deduplicated: bool = False) -> DataFrame:
+    """Users reaching each funnel step since ``as_of - days`` (no upper bound).
+
+    A user reaches step ``k`` when, within the window, they have events of
+    step ``k`` and of every earlier step (in any order). ``share_pct`` is the
+    step's users over the first step's, in percent to one decimal; NULL when
+    nobody reached the first step. Types are matched exactly as stored.
+
+    Each user is reduced to one row of step flags with a partial aggregate,
+    so a hot user costs one row per task; the flags then fold into one row
+    of counts.
+    """
+    first_day = as_date(as_of) - dt.timedelta(days=days)
+    cols = ["event_date", "user_id", "event_type"]
+    if deduplicated:
+        ev = prune_days(events, "event_day", first_day).select("event_id", *cols)
+    else:
+        ev = first_ingested(events, cols)
+    flags = (
+        ev.filter((F.col("event_date") >= day_start(first_day)) & F.col("user_id").isNotNull()
+                  & F.col("event_type").isin(list(steps)))
+        .groupBy("user_id")
+        .agg(*[F.max(F.col("event_type") == F.lit(s)).alias(f"_s{i}") for i, s in enumerate(steps)])
+    )
+    reached = []
+    for i in range(len(steps)):
+        cond = F.col("_s0")
+        for j in range(1, i + 1):
+            cond = cond & F.col(f"_s{j}")
+        reached.append(F.count_if(cond).alias(f"_r{i}"))
+    counts = flags.agg(*reached)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("step"), F.lit(s).alias("event_type"), F.col(f"_r{i}").alias("users"))
+        for i, s in enumerate(steps)
+    ])).alias("x")
+    return (
+        counts.select(F.col("_r0").alias("_first"), rows)
+        .select("x.step", "x.event_type", "x.users",
+                exact_ratio(F.col("x.users"), F.col("_first"), 1, "decimal(4,1)", factor=100).alias("share_pct"))
+    )

@@ -128,6 +128,10 @@ def daily_active_users(spark, folder):
     return engagement.daily_active_users(_t(spark, folder).events, RANGE_START, RANGE_END)
 
 
+def conversion_funnel(spark, folder):
+    return engagement.conversion_funnel(_t(spark, folder).events, AS_OF, 7)
+
+
 def session_summary(spark, folder):
     return engagement.session_summary(_t(spark, folder).events, RANGE_START, RANGE_END)
 

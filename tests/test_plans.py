@@ -14,7 +14,7 @@ LAZY = [
     "stale_mart_days", "revenue_by_day", "new_users_by_day", "total_users", "top_revenue_days",
     "orders_by_category", "mart_summary", "mart_summary_active", "mart_first_days", "mart_latest_days",
     "check_mart_invariants", "check_primary_keys", "check_foreign_keys", "check_columns",
-    "deduplicate_events", "late_events_by_day", "daily_active_users", "session_summary",
+    "deduplicate_events", "late_events_by_day", "daily_active_users", "session_summary", "conversion_funnel",
 ]
 PYTHON_ALLOWED = {"check_columns"}
 
