@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.functions.time import prune_days
 
@@ -20,29 +21,42 @@ EVENT_COLUMNS = [
 ]
 
 
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+
+
 def first_ingested(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``event_id``: the values of its row with the earliest ``ingested_at``.
 
     Only ``event_id`` and ``columns`` (default: all) are carried through the
     shuffle by ``event_id``, so a count by day moves three narrow columns
     rather than whole rows. Rows that share ``event_id`` and ``ingested_at``
-    are copies, so a per-column ``min_by`` takes the values of one row.
+    are copies, so any of them may be kept.
 
     It is an aggregate with a map-side partial step, so the copies of an
     event collapse in each task before the shuffle: even one event landed
     millions of times reaches a single reducer as one row per map task.
-    With only fixed-width columns it runs as a hash aggregate; text columns
-    make Spark sort instead. (A ``row_number`` window measured faster on
-    whole rows at sf0.1, but it sends every copy of an event to one task.)
+    With only fixed-width columns, a per-column ``min_by`` runs as a hash
+    aggregate. With text, Spark sorts instead, and the minimum of one
+    ``struct(ingested_at, ...)`` (earliest first, ties only between copies)
+    measured faster than a ``min_by`` per column. A ``row_number`` window
+    would skip the partial step and send every copy of an event to one task.
     """
     wanted = [c for c in (columns or EVENT_COLUMNS) if c != "event_id"]
     if not wanted:
         return events.select("event_id").distinct()
-    aggs = [
-        F.min("ingested_at").alias(c) if c == "ingested_at" else F.min_by(c, "ingested_at").alias(c)
-        for c in wanted
-    ]
-    return events.groupBy("event_id").agg(*aggs)
+    types = {f.name: f.dataType for f in events.schema.fields}
+    if all(isinstance(types[c], _FIXED_WIDTH) for c in wanted):
+        aggs = [
+            F.min("ingested_at").alias(c) if c == "ingested_at" else F.min_by(c, "ingested_at").alias(c)
+            for c in wanted
+        ]
+        return events.groupBy("event_id").agg(*aggs)
+    carried = [c for c in wanted if c != "ingested_at"]
+    first = F.min(F.struct(F.col("ingested_at").alias("_at"), *carried)).alias("_first")
+    row = [F.col(f"_first.{c}").alias(c) for c in carried]
+    if "ingested_at" in wanted:
+        row.append(F.col("_first._at").alias("ingested_at"))
+    return events.groupBy("event_id").agg(first).select("event_id", *row)
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:
