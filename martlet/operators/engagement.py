@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martlet.functions.exact import exact_ratio
 from martlet.functions.time import as_date, day_of, day_start, days_between, next_day_start, prune_days
 from martlet.operators.calendar import date_spine
-from martlet.operators.events import first_ingested
+from martlet.operators.events import events_between, events_since, first_ingested
 from martlet.operators.mart import BROADCAST_MAX_DAYS
 
 
@@ -28,13 +28,9 @@ def daily_active_users(events: DataFrame, start, end, deduplicated: bool = False
     """
     first, last = as_date(start), as_date(end)
     cols = ["event_date", "user_id"]
-    if deduplicated:
-        ev = prune_days(events, "event_day", first, last).select("event_id", *cols)
-    else:
-        ev = first_ingested(events, cols)
+    ev = events_between(events, day_start(first), next_day_start(last), deduplicated, cols, first, last)
     per_day = (
-        ev.filter((F.col("event_date") >= day_start(first)) & (F.col("event_date") < next_day_start(last)))
-        .groupBy(day_of(F.col("event_date")).alias("report_date"))
+        ev.groupBy(day_of(F.col("event_date")).alias("report_date"))
         .agg(F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("events"))
     )
     n = days_between(first, last)
@@ -173,13 +169,9 @@ def conversion_funnel(events: DataFrame, as_of, days: int = 7, steps=FUNNEL_STEP
     """
     first_day = as_date(as_of) - dt.timedelta(days=days)
     cols = ["event_date", "user_id", "event_type"]
-    if deduplicated:
-        ev = prune_days(events, "event_day", first_day).select("event_id", *cols)
-    else:
-        ev = first_ingested(events, cols)
+    ev = events_since(events, day_start(first_day), deduplicated, cols, first_day)
     flags = (
-        ev.filter((F.col("event_date") >= day_start(first_day)) & F.col("user_id").isNotNull()
-                  & F.col("event_type").isin(list(steps)))
+        ev.filter(F.col("user_id").isNotNull() & F.col("event_type").isin(list(steps)))
         .groupBy("user_id")
         .agg(*[F.max(F.col("event_type") == F.lit(s)).alias(f"_s{i}") for i, s in enumerate(steps)])
     )

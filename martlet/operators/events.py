@@ -59,6 +59,34 @@ def first_ingested(events: DataFrame, columns: Sequence[str] | None = None) -> D
     return events.groupBy("event_id").agg(first).select("event_id", *row)
 
 
+def first_ingested_within(events: DataFrame, lo_ts, hi_ts=None, columns: Sequence[str] = ()) -> DataFrame:
+    """Events whose earliest copy is dated in ``[lo_ts, hi_ts)`` (no upper bound when ``hi_ts`` is None).
+
+    Equal to ``first_ingested(events).filter(window)``, but only rows dated in
+    the window travel with their report columns: the window bound is pushed
+    into the scan, those rows are reduced to each event's earliest copy, and
+    the rest of the table contributes just ``(event_id, min(ingested_at))`` to
+    tell whether an earlier copy was dated elsewhere. Two copies with the same
+    ``ingested_at`` are identical, so they cannot sit on both sides. Both
+    aggregates are partitioned by ``event_id``, so the final join needs no
+    further shuffle.
+    """
+    cols = list(dict.fromkeys(["event_date", *columns]))
+    carried = [c for c in cols if c != "ingested_at"]
+    in_window = F.col("event_date") >= lo_ts
+    if hi_ts is not None:
+        in_window = in_window & (F.col("event_date") < hi_ts)
+    inside = first_ingested(events.filter(in_window), [*carried, "ingested_at"]).withColumnRenamed(
+        "ingested_at", "_inside_at")
+    earlier = (
+        events.filter(~F.coalesce(in_window, F.lit(False)))
+        .groupBy("event_id").agg(F.min("ingested_at").alias("_outside_at"))
+    )
+    keep = F.col("_outside_at").isNull() | (F.col("_outside_at") > F.col("_inside_at"))
+    return inside.join(earlier, "event_id", "left").filter(keep).select(
+        "event_id", *[F.col("_inside_at").alias(c) if c == "ingested_at" else F.col(c) for c in cols])
+
+
 def deduplicate_events(events: DataFrame) -> DataFrame:
     """The landed events reduced to one row per event, all columns unchanged.
 
@@ -84,18 +112,15 @@ def events_since(events: DataFrame, start_ts, deduplicated: bool = False,
     """
     cols = list(dict.fromkeys(["event_date", *columns]))
     if deduplicated:
-        ev = _pruned(events, start_day).select("event_id", *cols)
-    else:
-        ev = first_ingested(events, cols)
-    return ev.filter(F.col("event_date") >= start_ts)
+        return _pruned(events, start_day).select("event_id", *cols).filter(F.col("event_date") >= start_ts)
+    return first_ingested_within(events, start_ts, None, cols)
 
 
 def events_between(events: DataFrame, lo_ts, hi_ts, deduplicated: bool = False,
                    columns: Sequence[str] = ("event_type",), first_day=None, last_day=None) -> DataFrame:
     """Events (one row each) with ``lo_ts <= event_date < hi_ts``."""
     cols = list(dict.fromkeys(["event_date", *columns]))
-    if deduplicated:
-        ev = _pruned(events, first_day, last_day).select("event_id", *cols)
-    else:
-        ev = first_ingested(events, cols)
+    if not deduplicated:
+        return first_ingested_within(events, lo_ts, hi_ts, cols)
+    ev = _pruned(events, first_day, last_day).select("event_id", *cols)
     return ev.filter((F.col("event_date") >= lo_ts) & (F.col("event_date") < hi_ts))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from martlet.functions.exact import exact_mean
 from martlet.functions.time import as_date, day_of, day_start, days_between, next_day_start, prune_days
 from martlet.operators.calendar import date_spine
-from martlet.operators.events import first_ingested
+from martlet.operators.events import first_ingested_within
 
 # A day-level result has at most one row per day; below this many days it is
 # broadcast (a million 64-byte rows is 64 MB).
@@ -82,13 +82,14 @@ def cumulative_users(users: DataFrame, start, end) -> DataFrame:
 
 def events_per_day(events: DataFrame, start, end, deduplicated: bool = False) -> DataFrame:
     """``report_date, total_events``: events per day of the range, each event once."""
+    lo, hi = day_start(start), next_day_start(end)
     if deduplicated:
-        ev = prune_days(events, "event_day", start, end).select("event_id", "event_date")
+        ev = prune_days(events, "event_day", start, end).select("event_id", "event_date").filter(
+            (F.col("event_date") >= lo) & (F.col("event_date") < hi))
     else:
-        ev = first_ingested(events, ["event_date"])
+        ev = first_ingested_within(events, lo, hi)
     return (
-        ev.filter((F.col("event_date") >= day_start(start)) & (F.col("event_date") < next_day_start(end)))
-        .groupBy(day_of(F.col("event_date")).alias("report_date"))
+        ev.groupBy(day_of(F.col("event_date")).alias("report_date"))
         .agg(F.count(F.lit(1)).alias("total_events"))
     )
 

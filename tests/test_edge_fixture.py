@@ -8,6 +8,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.operators import mart, reports
 from martlet.schemas import EVENTS, ORDERS, USERS
@@ -150,3 +151,30 @@ def test_negative_mean_rounds_away_from_zero(spark):
     ], ORDERS)
     got = rows(mart.orders_per_day(orders, "2024-05-01", "2024-05-01"))
     assert got == [(D(2024, 5, 1), 2, Decimal("-0.01"), Decimal("-0.01"))]
+
+
+def test_window_follows_each_events_earliest_copy(spark):
+    from martlet.operators.events import first_ingested, first_ingested_within
+    # Made-up landings: event 1's earliest copy is dated before the window (it must not count);
+    # event 2's earliest copy is inside and a later copy outside (it counts once); event 3 only inside.
+    rows = [
+        (1, 1, "click", T(2024, 2, 28, 23, 0), None, None, None, T(2024, 3, 1, 0, 0)),
+        (1, 1, "click", T(2024, 3, 1, 1, 0), None, None, None, T(2024, 3, 1, 2, 0)),
+        (2, 1, "search", T(2024, 3, 2, 9, 0), None, None, None, T(2024, 3, 2, 9, 1)),
+        (2, 1, "search", T(2024, 2, 20, 9, 0), None, None, None, T(2024, 3, 3, 9, 0)),
+        (3, 2, "click", T(2024, 3, 5, 9, 0), None, None, None, T(2024, 3, 5, 9, 1)),
+        (3, 2, "click", T(2024, 3, 5, 9, 0), None, None, None, T(2024, 3, 5, 9, 1)),
+    ]
+    events = spark.createDataFrame(rows, EVENTS)
+    lo = F.lit("2024-03-01 00:00:00").cast("timestamp_ntz")
+    got = sorted(tuple(r) for r in first_ingested_within(events, lo, None, ["event_type", "ingested_at"]).collect())
+    want = sorted(tuple(r) for r in first_ingested(events, ["event_date", "event_type", "ingested_at"])
+                  .filter(F.col("event_date") >= lo).collect())
+    assert got == want
+    assert [r[0] for r in got] == [2, 3]
+    assert rows_of(reports.event_distribution(events, "2024-03-08")) == [
+        ("click", 1, 1, Decimal("1.0")), ("search", 1, 1, Decimal("1.0"))]
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
