@@ -2,7 +2,10 @@
 
 The event stream is landed at least once: a redelivered event repeats its
 ``event_id``. Every event count in the library goes through
-:func:`first_ingested`, which keeps each event's earliest-ingested row.
+:func:`first_ingested`, which keeps each event's earliest-ingested row, or
+through :func:`first_ingested_within` for reports over a date window. With
+``deduplicated=True`` the input is taken to hold one row per event already,
+as the ingest stream's table does, and day partitions are pruned.
 """
 
 from __future__ import annotations
