@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.text import NOT_BLANK, find_words, flat_text, hash_ranges, hash_windows, slices, sums, window_places
+from martlet.llm.text import NOT_BLANK, find_lines, find_words, flat_text, hash_ranges, hash_windows, slices, sums, window_places
 
 #: Table size of each n-gram kind: words, word pairs, 3-character and 5-character pieces.
 _BITS = 15
@@ -52,13 +52,7 @@ def text_counts(flat: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
     for k in range(3):
         covered[again + k] = True
 
-    breaks = np.flatnonzero(flat == 10)
-    line_start = np.sort(np.concatenate([at[:-1], breaks + 1]), kind="stable")
-    first_line = np.searchsorted(breaks, at) + np.arange(len(at))
-    line_end = np.concatenate([line_start[1:], at[-1:]])
-    has_break = np.ones(len(line_start), bool)
-    has_break[first_line[1:] - 1] = False
-    line_end = line_end - has_break
+    line_start, line_end, first_line = find_lines(flat, at)
     worded = np.searchsorted(words.start, line_end) > np.searchsorted(words.start, line_start)
     lines = hash_ranges(flat, line_start[worded], line_end[worded])
     line_bounds = np.concatenate([[0], np.cumsum(worded)])[first_line]

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.decontamination import find_contamination
+from martlet.llm.lines import repeated_lines
+from martlet.llm.near_duplicates import near_duplicates
 from martlet.llm.packing import pack_documents
 from martlet.llm.quality import fit_quality, judge_quality
 from martlet.llm.sharding import shard_documents
@@ -48,3 +50,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_line_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that stands more than once in the documents, with its group."""
+    return repeated_lines(_table(spark, folder, "documents"))

@@ -44,13 +44,16 @@ def flat_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows that hold about `limit` bytes of text."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES, rows: int = 100_000,
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of at most `rows` rows that hold about `limit` bytes of text."""
     for batch in batches:
         _, at = flat_text(batch.column(column))
         first = 0
         while first < batch.num_rows:
             last = max(first + 1, int(np.searchsorted(at, at[first] + limit, side="right")) - 1)
+            last = min(last, first + rows)
             yield batch.slice(first, last - first)
             first = last
 
@@ -94,6 +97,17 @@ def find_words(flat: np.ndarray, at: np.ndarray, letters: np.ndarray = NOT_BLANK
     return Words(flat, start, end, np.searchsorted(start, at))
 
 
+def find_lines(flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte place of each \\n-separated line, and the n + 1 places where documents' lines begin."""
+    breaks = np.flatnonzero(flat == 10)
+    first = np.searchsorted(breaks, at) + np.arange(len(at))
+    start = np.sort(np.concatenate([at[:-1], breaks + 1]), kind="stable")
+    end = np.concatenate([start[1:] - 1, at[-1:]])
+    # no line break stands between one document's last line and the next document
+    end[first[1:] - 1] = at[1:]
+    return start, end, first
+
+
 def hash_ranges(flat: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range, the same for equal bytes in every task."""
     length = end - start
