@@ -21,6 +21,8 @@ from martlet.llm.text import NOT_BLANK, find_lines, find_words, flat_text, hash_
 #: Table size of each n-gram kind: words, word pairs, 3-character and 5-character pieces.
 _BITS = 15
 _KINDS = 4
+#: Rows that the fit looks at together.
+_FIT_ROWS = 100
 MIN_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
@@ -144,30 +146,37 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800, passes
         chosen = some if chosen is None else chosen.unionByName(some)
     rows = (
         docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
-        .mapInArrow(_feature_rows, "label int, index binary, share binary").collect()
+        .mapInArrow(_feature_rows, "label int, index binary, share binary").where("length(index) > 0").toArrow()
     )
-    rows.sort(key=lambda r: (r["label"], bytes(r["index"])))
-    size = _KINDS << _BITS
-    y = np.array([r["label"] for r in rows], np.float64)
+    rows = rows.sort_by([("label", "ascending"), ("index", "ascending")])
+    y = rows["label"].to_numpy().astype(np.float64)
     if len(set(y)) < 2:
         return QualityModel(np.zeros((_KINDS, 1 << _BITS), np.float32), 4.0 * (2 * y.mean() - 1) if len(y) else 4.0)
     held = np.arange(len(y)) % 4 == 3
-    index = [np.frombuffer(r["index"], "<i4") for r in rows]
-    share = [np.frombuffer(r["share"], "<f4") for r in rows]
-    row = np.repeat(np.arange(len(y)), [len(i) for i in index])
-    index, share = np.concatenate(index), np.concatenate(share)
     # both labels weigh the same in the fit; the calibration puts the true rate back
-    weight = np.where(held, 0.0, np.where(y == 1, 0.5 / max(1, (y[~held] == 1).sum()), 0.5 / max(1, (y[~held] == 0).sum())))
+    share_of = [0.5 / max(1, (y[~held] == label).sum()) for label in (0, 1)]
+    weight = np.where(held, 0.0, np.where(y == 1, share_of[1], share_of[0]))
+    blocks = []
+    for batch in rows.to_batches(max_chunksize=_FIT_ROWS):
+        index, share = ([np.frombuffer(v.as_buffer(), kind) for v in batch.column(c)] for c, kind in (("index", "<i4"), ("share", "<f4")))
+        blocks.append((np.cumsum([0, *map(len, index[:-1])]), np.concatenate(index), np.concatenate(share)))
+    del rows
+
+    size = _KINDS << _BITS
     w, bias, seen, seen_bias = np.zeros(size), 0.0, np.full(size, 1e-12), 1e-12
+    margins = lambda: np.concatenate([np.add.reduceat(share * w[index], at) for at, index, share in blocks]) + bias
     for _ in range(passes):
-        z = np.bincount(row, share * w[index], len(y)) + bias
-        error = weight * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y)
-        slope = np.bincount(index, share * error[row], size) + 1e-9 * w
+        error = weight * (1 / (1 + np.exp(-np.clip(margins(), -30, 30))) - y)
+        slope, done = 1e-9 * w, 0
+        for at, index, share in blocks:
+            own = np.repeat(error[done : done + len(at)], np.diff(np.append(at, len(index))))
+            slope += np.bincount(index, share * own, size)
+            done += len(at)
         seen += slope**2
         seen_bias += error.sum() ** 2
         w -= 3.0 * slope / np.sqrt(seen)
         bias -= 0.3 * error.sum() / np.sqrt(seen_bias)
-    z = np.bincount(row, share * w[index], len(y)) + bias
+    z = margins()
     a, b = _calibrate(z[held], y[held])
     return QualityModel(w.reshape(_KINDS, -1).astype(np.float32), float(bias), a, b)
 

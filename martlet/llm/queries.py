@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.llm.class_lm import fit_classes, score_texts
 from martlet.llm.decontamination import find_contamination
+from martlet.llm.language import fit_language, identify_language
+from martlet.llm.licenses import scan_licenses
 from martlet.llm.lines import repeated_lines
 from martlet.llm.near_duplicates import near_duplicates
 from martlet.llm.packing import pack_documents
 from martlet.llm.quality import fit_quality, judge_quality
 from martlet.llm.sharding import shard_documents
+from martlet.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +64,35 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that stands more than once in the documents, with its group."""
     return repeated_lines(_table(spark, folder, "documents"))
+
+
+def _remainder(divisor: int) -> Column:
+    """The split of documents into training and held-out rows: a checksum of doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-model and single-word probabilities of every document; a seventh of them is held out of the counts."""
+    docs = _table(spark, folder, "documents")
+    model = fit_classes(docs.where(F.coalesce(_remainder(7) != 2, F.lit(True))))
+    return score_texts(docs, model).withColumn("held_out", F.coalesce(_remainder(7) == 2, F.lit(False)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of them lend no label to the model."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(_remainder(3) != 1)))
+    return scored.select(
+        "doc_id", F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out of the training."""
+    docs = _table(spark, folder, "documents")
+    found = identify_language(docs, fit_language(docs.where(_remainder(4) != 2)))
+    return found.withColumn("held_out", F.coalesce(_remainder(4) == 2, F.lit(False)))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return scan_licenses(_table(spark, folder, "documents"))
