@@ -4,15 +4,15 @@ A value is well-formed when it is exactly one JSON value: blanks around it
 are allowed, repeated object keys are allowed, empty text is not. Spark's
 ``try_parse_json`` rejects repeated keys and accepts trailing text after the
 value, and the lenient ``get_json_object`` accepts single quotes, so neither
-states the rule. The check therefore runs in an Arrow-batched pandas UDF, and
-:func:`with_json_kind` routes only the rows that need it through Python: the
-empty object ``{}`` (nearly every row of an event table) and NULL are
-classified on the JVM.
+states the rule. The check therefore runs in an Arrow-batched pandas UDF, which
+gets NULL for the texts that the JVM can classify: NULL and the empty object
+``{}``. Neither the length of a number nor the depth of nesting matters.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -34,14 +34,55 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
+    r'|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)|([\[\]{},:]))[ \t\n\r]*')
+
+
+def _deeply_nested_is_valid(text: str) -> bool:
+    """Whether ``text`` is one JSON value, for nesting beyond the parser's recursion."""
+    at, open_, want = 0, [], "value"
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        if token is None or want == "nothing":
+            return False
+        at = token.end()
+        mark = token[3]
+        if want in ("value", "value or ]") and mark in ("[", "{"):
+            open_.append(mark)
+            want = "value or ]" if mark == "[" else "key or }"
+            continue
+        if want in ("key", "key or }") and token[1]:
+            want = ":"
+            continue
+        if want == ":" and mark == ":":
+            want = "value"
+            continue
+        if want == "next" and mark == ",":
+            want = "value" if open_[-1] == "[" else "key"
+            continue
+        closes = open_ and mark == ("]" if open_[-1] == "[" else "}") and want in ("next", "value or ]", "key or }")
+        if closes:
+            open_.pop()
+        elif mark or want not in ("value", "value or ]"):
+            return False
+        want = "next" if open_ else "nothing"
+    return want == "nothing"
+
+
 def json_kind_of(text: str | None) -> str | None:
     """``object``, ``value`` (any other JSON value) or ``invalid``; None for None."""
     if text is None:
         return None
     try:
-        parsed = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        # numbers are checked, not converted, so they may have any length
+        parsed = json.loads(text, parse_constant=_reject_constant, parse_int=len, parse_float=len)
+    except ValueError:
         return INVALID
+    except RecursionError:
+        if not _deeply_nested_is_valid(text):
+            return INVALID
+        return OBJECT if text.lstrip().startswith("{") else VALUE
     return OBJECT if isinstance(parsed, dict) else VALUE
 
 
@@ -52,17 +93,10 @@ def json_kind(texts: pd.Series) -> pd.Series:
 
 
 def with_json_kind(df: DataFrame, column: str, out: str = "json_kind") -> DataFrame:
-    """``df`` plus ``out``: the JSON kind of ``column`` (NULL where the text is NULL).
-
-    The frame is split into rows the JVM can classify and the rest, which go
-    through :data:`json_kind`; the two parts are unioned back, so every input
-    row appears once.
-    """
+    """``df`` plus ``out``: the JSON kind of ``column`` (NULL where the text is NULL)."""
     text = F.col(column)
-    trivial = text.isNull() | (text == F.lit("{}"))
-    fast = df.filter(trivial).withColumn(out, F.when(text.isNotNull(), F.lit(OBJECT)))
-    slow = df.filter(~trivial).withColumn(out, json_kind(text))
-    return fast.unionByName(slow)
+    parsed = json_kind(F.when(text != F.lit("{}"), text))
+    return df.withColumn(out, F.when(text == F.lit("{}"), F.lit(OBJECT)).otherwise(parsed))
 
 
 def is_trivially_valid(text: Column) -> Column:

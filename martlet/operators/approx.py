@@ -49,7 +49,7 @@ def approx_platform_active_users(events: DataFrame) -> DataFrame:
     """
     return (
         events.groupBy("platform")
-        .agg(F.approx_count_distinct("user_id", RSD).alias("active_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(14))).alias("active_users"))
         .orderBy(F.asc_nulls_last("platform"))
     )
 
@@ -57,19 +57,16 @@ def approx_platform_active_users(events: DataFrame) -> DataFrame:
 def approx_top_active_users(events: DataFrame, users: DataFrame, as_of, days: int = 7, n: int = 10) -> DataFrame:
     """The ``n`` most active ``(username, country)`` groups since ``as_of - days``, approximately.
 
-    The exact report first picks each event's earliest copy among all landed
-    rows, a shuffle of the whole table. Here copies are collapsed only among
-    rows dated inside the window, so the date bound prunes the scan before
-    anything moves: rows are reduced to distinct ``(user_id, event_id)`` pairs
-    (hashing on both spreads a hot user over every task), then to counts per
-    user, and only those counts meet the users table. A count differs from
-    the exact one only for an event whose copies carry different dates on
-    either side of the window start.
+    The exact report picks each event's earliest copy among all landed rows, a
+    shuffle of the whole table. Here only copies dated inside the window are
+    compared, so the date bound prunes the scan before anything moves. A count
+    differs from the exact one only for an event whose copies carry different
+    dates on either side of the window start.
     """
     start = day_start(as_date(as_of) - dt.timedelta(days=days))
     ev = (
-        events.filter((F.col("event_date") >= start) & F.col("user_id").isNotNull())
-        .select("user_id", "event_id").distinct()
+        events.filter(F.col("event_date") >= start).groupBy("event_id")
+        .agg(F.min_by("user_id", "ingested_at").alias("user_id")).filter(F.col("user_id").isNotNull())
     )
     per_user = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     return (

@@ -68,32 +68,19 @@ def first_ingested_within(events: DataFrame, lo_ts, hi_ts=None, columns: Sequenc
     Equal to ``first_ingested(events).filter(window)``. With only fixed-width
     columns that is how it runs: a hash aggregate over a few narrow columns.
     When text columns are carried, whose de-duplication would sort whole
-    rows, only rows dated in the window travel with them: the window bound
-    is pushed into the scan, those rows are reduced to each event's earliest
-    copy, and the rest of the table contributes just ``(event_id,
-    min(ingested_at))`` (a hash aggregate) to tell whether an earlier copy
-    was dated elsewhere. Two copies with the same ``ingested_at`` are
-    identical, so they cannot sit on both sides. Both aggregates are
-    partitioned by ``event_id``; the join builds a hash table from the
-    in-window side, so the large side is neither shuffled again nor sorted.
+    rows, the events are first reduced to those with a copy dated in the
+    window (a semi-join; the bound is pushed into its scan), and only their
+    copies, wherever dated, are compared.
     """
     cols = list(dict.fromkeys(["event_date", *columns]))
     in_window = F.col("event_date") >= lo_ts
     if hi_ts is not None:
         in_window = in_window & (F.col("event_date") < hi_ts)
     types = {f.name: f.dataType for f in events.schema.fields}
-    if all(isinstance(types[c], _FIXED_WIDTH) for c in cols):
-        return first_ingested(events, cols).filter(in_window).select("event_id", *cols)
-    carried = [c for c in cols if c != "ingested_at"]
-    inside = first_ingested(events.filter(in_window), [*carried, "ingested_at"]).withColumnRenamed(
-        "ingested_at", "_inside_at")
-    earlier = (
-        events.filter(~F.coalesce(in_window, F.lit(False)))
-        .groupBy("event_id").agg(F.min("ingested_at").alias("_outside_at"))
-    )
-    keep = F.col("_outside_at").isNull() | (F.col("_outside_at") > F.col("_inside_at"))
-    return inside.hint("shuffle_hash").join(earlier, "event_id", "left").filter(keep).select(
-        "event_id", *[F.col("_inside_at").alias(c) if c == "ingested_at" else F.col(c) for c in cols])
+    if not all(isinstance(types[c], _FIXED_WIDTH) for c in cols):
+        seen = events.filter(in_window).select("event_id").distinct()
+        events = events.join(seen, "event_id", "left_semi")
+    return first_ingested(events, cols).filter(in_window).select("event_id", *cols)
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:

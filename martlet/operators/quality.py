@@ -208,26 +208,11 @@ def check_columns(tables: dict[str, DataFrame], rules: Sequence[tuple[str, str,
     return reduce(DataFrame.unionByName, parts)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The size is measured (one small job) rather than assumed, so a side that
-    grows with the data falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# Orphan key sets up to this many ids are broadcast into the row-level join.
-ORPHAN_BROADCAST_ROWS = 2_000_000
-
-
 def orphan_flag(df: DataFrame, parent: DataFrame, key: str = "user_id") -> DataFrame:
     """``df`` plus boolean ``_orphan``: its non-NULL ``key`` matches no parent row.
 
     The distinct orphan keys are found first (a partial aggregate, so hot keys
-    collapse map-side) and then joined back; that small set is broadcast when
-    its measured size allows, so the big side is not shuffled by a skewed key.
+    collapse map-side) and then joined back; Spark picks the join by their size.
     """
     orphans = (
         df.filter(F.col(key).isNotNull()).select(key).distinct()
@@ -235,7 +220,7 @@ def orphan_flag(df: DataFrame, parent: DataFrame, key: str = "user_id") -> DataF
         .withColumn("_orphan", F.lit(True))
     )
     return (
-        df.join(broadcast_if_small(orphans, ORPHAN_BROADCAST_ROWS), key, "left")
+        df.join(orphans, key, "left")
         .select(*df.columns, F.coalesce(F.col("_orphan"), F.lit(False)).alias("_orphan"))
     )
 

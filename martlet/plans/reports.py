@@ -17,9 +17,6 @@ from martlet.operators.reports import event_distribution, premium_by_country, to
 
 log = logging.getLogger(__name__)
 
-# Rows of a report written to the log when no sink is given.
-LOGGED_ROWS = 50
-
 
 @dataclass
 class ReportRun:
@@ -37,17 +34,9 @@ def daily_user_report(events: DataFrame, users: DataFrame, as_of, sink: str | No
     With ``sink``, each report is written under it as it completes.
     """
     run = ReportRun()
-    by_type = yesterday_events_by_type(events, as_of, deduplicated)
-    if sink:
-        run.results["yesterday_events_by_type"] = _store(by_type, sink, "yesterday_events_by_type")
-    else:
-        # The printed report of the first step: the most frequent types, a bounded head.
-        for row in by_type.limit(LOGGED_ROWS).collect():
-            log.info("yesterday %s: %s", row["event_type"], row["event_count"])
-        run.results["yesterday_events_by_type"] = by_type
-    run.results["premium_by_country"] = premium_by_country(users, 10)
-    if sink:
-        run.results["premium_by_country"] = _store(run.results["premium_by_country"], sink, "premium_by_country")
+    for name, report in (("yesterday_events_by_type", yesterday_events_by_type(events, as_of, deduplicated)),
+                         ("premium_by_country", premium_by_country(users, 10))):
+        run.results[name] = _store(report, sink, name) if sink else report
     return run
 
 

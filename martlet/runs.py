@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import approx, dashboard, engagement, lateness, mart, quality, reports
-from martlet.operators.calendar import date_spine as _date_spine
 from martlet.operators.events import deduplicate_events as _deduplicate_events
 from martlet.plans import dashboard as dashboard_job
 from martlet.plans import initialize, layout
@@ -111,12 +110,12 @@ def platform_conversion(spark, folder):
 
 def daily_user_report(spark, folder):
     t = _t(spark, folder)
-    return report_jobs.daily_user_report(t.events, t.users, AS_OF).results["premium_by_country"]
+    return report_jobs.daily_user_report(t.events, t.users, AS_OF, fresh_dir(spark, "daily-user-report")).results["premium_by_country"]
 
 
 def event_activity_report(spark, folder):
     t = _t(spark, folder)
-    run = report_jobs.event_activity_report(t.events, t.users, AS_OF, 7, 10)
+    run = report_jobs.event_activity_report(t.events, t.users, AS_OF, 7, 10, fresh_dir(spark, "event-activity-report"))
     if "event_distribution" in run.failures:
         raise run.failures["event_distribution"]
     return run.results["event_distribution"]
@@ -158,13 +157,6 @@ def approx_top_active_users(spark, folder):
 
 # Mart ----------------------------------------------------------------------
 
-def date_spine(spark, folder):
-    # The day axis of the stored mart: its stored days in the range plus every day it lacks.
-    stored = _t(spark, folder).mart.select("report_date").filter(
-        F.col("report_date").between(F.lit(RANGE_START), F.lit(RANGE_END)))
-    return _date_spine(spark, RANGE_START, RANGE_END).unionByName(stored).distinct().orderBy("report_date")
-
-
 def cumulative_users(spark, folder):
     return mart.cumulative_users(_t(spark, folder).users, RANGE_START, RANGE_END)
 
@@ -319,33 +311,3 @@ def stream_event_counts_with_lateness_bound(spark, folder):
     out = fresh_dir(spark, "bounded-counts")
     return stream_lateness.stream_event_counts_with_lateness_bound(
         spark, t.path(EVENTS), f"{out}/counts", f"{out}/checkpoint", "2 days")
-
-
-# Synthetic stand-ins --------------------------------------------------------
-
-def _rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
-def generate_users(spark, folder):
-    n = max(SEED_USERS, _rows(_t(spark, folder).users))
-    return generate.generate_users(spark, n, SEED, RUN_TS)
-
-
-def generate_events(spark, folder):
-    t = _t(spark, folder)
-    n_users = max(SEED_USERS, _rows(t.users))
-    return generate.generate_events(spark, max(SEED_EVENTS, _rows(t.events)), n_users, SEED)
-
-
-def generate_orders(spark, folder):
-    t = _t(spark, folder)
-    n_users = max(SEED_USERS, _rows(t.users))
-    return generate.generate_orders(spark, max(SEED_ORDERS, _rows(t.orders)), n_users, SEED)
-
-
-def initialize_shop_database(spark, folder):
-    t = _t(spark, folder)
-    return initialize.initialize_shop_database(
-        spark, fresh_dir(spark, "shop"), SEED, max(SEED_USERS, _rows(t.users)),
-        max(SEED_EVENTS, _rows(t.events)), max(SEED_ORDERS, _rows(t.orders)), RUN_TS)

@@ -78,8 +78,8 @@ def upsert(updates: DataFrame, path: str, schema: T.StructType, keys: Sequence[s
 
     Steps, each safe to retry:
 
-    1. reject NULL or repeated update keys, leaving the target unchanged;
-    2. stage the updates in the shared folder, fixing their values once;
+    1. stage the updates in the shared folder, computing their values once;
+    2. reject NULL or repeated keys among them, leaving the target unchanged;
     3. merge the stored rows of the touched partitions with the staged
        updates (anti-join on the key, then union) and stage the result;
     4. overwrite just those partitions from the staged merge.
@@ -91,20 +91,19 @@ def upsert(updates: DataFrame, path: str, schema: T.StructType, keys: Sequence[s
     """
     spark = updates.sparkSession
     cols = schema.fieldNames()
-    upd = updates.select(*cols)
     key_cols = [F.col(k) for k in keys]
+    stage = fresh_dir(spark, "upsert")
+    updates.select(*cols).withColumn(partition_column, partition_of).write.parquet(f"{stage}/updates")
+    staged = read_table(spark, f"{stage}/updates", schema, None).withColumn(partition_column, partition_of)
     bad = (
-        upd.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         .filter(reduce(lambda a, b: a | b, [c.isNull() for c in key_cols], F.col("_n") > 1))
         .limit(1).collect()
     )
     if bad:
+        remove_own(spark, stage)
         raise DuplicateKeys(f"updates repeat or omit key {dict(bad[0].asDict())}")
-
     create_table(spark, path, schema, partition_column)
-    stage = fresh_dir(spark, "upsert")
-    upd.withColumn(partition_column, partition_of).write.parquet(f"{stage}/updates")
-    staged = read_table(spark, f"{stage}/updates", schema, None).withColumn(partition_column, partition_of)
 
     touched = staged.select(partition_column).distinct()
     stored = spark.read.schema(

@@ -10,7 +10,7 @@ LAZY = [
     "yesterday_events_by_type", "event_distribution", "top_active_users", "top_order_days",
     "monthly_revenue", "monthly_revenue_by_currency", "avg_order_by_country", "platform_conversion",
     "approx_event_distribution", "approx_platform_active_users", "approx_top_active_users",
-    "date_spine", "cumulative_users", "daily_metrics_day", "daily_metrics_range", "daily_metrics_all_orders",
+    "cumulative_users", "daily_metrics_day", "daily_metrics_range", "daily_metrics_all_orders",
     "stale_mart_days", "revenue_by_day", "new_users_by_day", "total_users", "top_revenue_days",
     "orders_by_category", "mart_summary", "mart_summary_active", "mart_first_days", "mart_latest_days",
     "check_mart_invariants", "check_primary_keys", "check_foreign_keys", "check_columns",

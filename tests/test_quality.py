@@ -174,3 +174,14 @@ def test_composite_primary_key(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (None, "b"), (2, None), (2, None)], "k1 int, k2 string")
     got = [tuple(r) for r in quality.check_primary_keys([("t", ["k1", "k2"], df)]).collect()]
     assert got == [("t", "k1, k2", 1, 3)]
+
+
+def test_json_of_any_length_and_depth():
+    from martlet.functions.json import json_kind_of
+
+    deep = 20_000
+    assert json_kind_of("9" * 5000) == "value"
+    assert json_kind_of("[" * deep + "]" * deep) == "value"
+    assert json_kind_of('{"a":' * deep + "1" + "}" * deep) == "object"
+    for text in ("[" * deep + "]" * (deep - 1), "[" * deep + "1,]" + "]" * (deep - 1), "[" * deep + "]" * deep + "]"):
+        assert json_kind_of(text) == "invalid"

@@ -36,3 +36,12 @@ def test_initialize_shop_database(spark, tmp_path):
     assert len(days) > 100
     orders = spark.read.parquet(os.path.join(root, "shared_data", "orders"))
     assert orders.filter(F.col("order_day") != F.to_date("order_date")).count() == 0
+
+
+def test_activity_report_stores_the_report_that_runs(spark, tmp_path):
+    t = ShopTables(spark, data_dir("sf0.01"))
+    # made up for the test: a user table whose country fails only when it is read
+    failing = t.users.withColumn("country", F.raise_error(F.lit("unreadable")).cast("string"))
+    run = report_jobs.event_activity_report(t.events, failing, "2025-11-15", sink=str(tmp_path))
+    assert set(run.failures) == {"top_active_users"}
+    assert spark.read.parquet(str(tmp_path / "event_distribution")).count() == run.results["event_distribution"].count() > 0
