@@ -24,7 +24,7 @@ SIMILAR = 0.85
 #: The SimHash fills three longs, cut into eight blocks of 24 bits.
 _SALTS = (0x1B873593CC9E2D51, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 _BLOCK_BITS = 24
-_MOST_BITS_APART = 44
+_MOST_BITS_APART = 56
 #: Words of up to three bytes are mostly shared by all lines; they count only where a line has few others.
 _SHORT_BYTES, _FEW_WORDS = 3, 4
 
