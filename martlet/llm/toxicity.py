@@ -2,15 +2,18 @@
 
 A disguised word is a path through a noisy channel: letters replaced by look-
 alikes, repeated, or set apart. Its character lattice is decoded by Viterbi
-search under a character language model of the corpus, and the restored words
-are scored by word pieces that labelled toxic texts share and clean ones lack.
+search under a character language model of the corpus. The restored words are
+scored by word pieces that are denser in labelled toxic texts than in clean
+ones: an insult tells by standing there at all, a piece that clean texts hold
+now and then only by the number of words with it for the text's length.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -32,10 +35,15 @@ _EDGES = ".,;:!?\"'()[]{}<>*#%&$|~`_-+=/\\"
 _DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+(€].*|.*([^\W\d_])\1\1.*|(?:[^\W_][.\-_*~]+){2,}[^\W_])", re.S)
 _SPACED = re.compile(r"(?<!\S)[^\W_](?:\s[^\W_]){3,}(?!\S)")
 _LONGEST_DISGUISE = 40
-_KNOWN_WORDS = 300_000
+#: Words whose pieces a task remembers: with few of them telling, and with all of them kept.
+_KNOWN_WORDS, _KNOWN_WHOLE = 300_000, 10_000
 _PIECES = (5, 6)
-#: Least share of toxic texts among those that hold a telling piece.
-_TELLING = 0.97
+#: Log odds from which a piece calls a text toxic (a probability of 0.7), and the least share of toxic texts among those it calls.
+_CALLED, _TELLING = math.log(0.7 / 0.3), 0.95
+#: Least odds for toxic texts against those of any word, and least log-likelihood gain, of a piece that is looked at closely.
+_DENSER, _EVIDENCE = 4, 12
+#: A piece adds nothing if another one calls this share of its texts.
+_SAME_TEXTS = 0.75
 
 _LETTER = np.where((np.arange(256) >= 97) & (np.arange(256) <= 122), np.arange(256) - 96, 0)
 
@@ -79,17 +87,10 @@ def restore(word: str, letters: np.ndarray) -> str:
     return max((cost + letters[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
 
 
-def plain_words(text: str, letters: np.ndarray) -> Iterator[tuple[str, str]]:
-    """Each distinct word as written, and restored if it looks disguised."""
-    text = text.lower()
-    for spaced in set(_SPACED.findall(text)):
-        if len(spaced) <= 2 * _LONGEST_DISGUISE:
-            yield spaced, restore(spaced, letters)
-    for word in set(text.split()):
-        yield word, plain_word(word, letters)
-
-
 def plain_word(word: str, letters: np.ndarray) -> str:
+    """A word, or a run of single letters with blanks between, restored if it looks disguised."""
+    if word[1:2].isspace():
+        return restore(word, letters)
     bare = word.strip(_EDGES)
     if bare.isalpha() and len(bare) == len(word):
         disguised = any(c * 3 in bare for c in set(bare)) if len(set(bare)) < len(bare) - 1 else False
@@ -107,13 +108,51 @@ def pieces(word: str) -> set[str]:
     return {marked} | {marked[i : i + n] for n in _PIECES for i in range(len(marked) - n + 1)}
 
 
+class _Reader:
+    """Counts the distinct words of texts that hold each piece; only pieces `among` the given ones count, if any are given."""
+
+    def __init__(self, letters: np.ndarray, among: Iterable[str] | None = None):
+        self.letters = letters
+        self.among = None if among is None else frozenset(among)
+        self.most = _KNOWN_WHOLE if among is None else _KNOWN_WORDS
+        self.known: dict[str, tuple[str, ...]] = {}
+
+    def count(self, text: str | None) -> tuple[int, Counter]:
+        """The number of distinct words, and for each piece the number of those that hold it."""
+        text = (text or "").lower()
+        words = set(text.split())
+        n = len(words)
+        words.update(spaced for spaced in _SPACED.findall(text) if len(spaced) <= 2 * _LONGEST_DISGUISE)
+        if len(self.known) > self.most:
+            self.known.clear()
+        for word in words.difference(self.known):
+            held = pieces(plain_word(word, self.letters))
+            self.known[word] = tuple(held if self.among is None else held & self.among)
+        found: Counter = Counter()
+        for held in filter(None, map(self.known.__getitem__, words)):
+            found.update(held)
+        return n, found
+
+
+@dataclass
+class Sign:
+    """Log odds that a text with a piece is toxic: `odds`, more for each word with it, less for each word of the text."""
+
+    odds: float
+    more: float
+    less: float
+
+    def log_odds(self, times: int, words: int) -> float:
+        return self.odds + self.more * times - self.less * words
+
+
 @dataclass
 class ToxicityModel:
-    """Letter model, probability of a toxic text for each telling word piece, and that of a text without any."""
+    """Letter model, the telling word pieces, and the probability of a toxic text without any."""
 
     letters: np.ndarray
-    risk: dict[str, float]
-    otherwise: float
+    signs: dict[str, Sign]
+    otherwise: float = 0.02
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 9000, least_share: float = 0.01) -> ToxicityModel:
@@ -128,52 +167,79 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, mos
     rates = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     some = lambda toxic, most: docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(
         labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)), "doc_id")
+    samples = {1: some(1, most_toxic), 0: some(0, most_clean)}
+
+    def count(rows: DataFrame, among: Iterable[str] | None) -> dict[str, tuple[int, int]]:
+        """Texts that hold each piece, and their distinct words with it; under "", all texts and words."""
 
-    def count(rows: DataFrame, among: frozenset | None) -> dict[str, int]:
         def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found: Counter = Counter()
+            reader, texts, words = _Reader(letters, among), Counter(), Counter()
             for batch in batches:
                 for text in batch.column("text").to_pylist():
-                    own = set().union(*(pieces(plain) for _, plain in plain_words(text, letters)))
-                    found.update(own if among is None else own & among)
-                    found[""] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["piece", "n"])
-
-        total = rows.mapInArrow(held, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n")).checkpoint()
-        texts = total.where("piece = ''").agg(F.max("n")).first()[0] or 0
-        return {r["piece"]: r["n"] for r in total.where(F.col("n") >= (max(3, least_share * texts) if among is None else 1)).collect()} | {"": texts}
-
-    toxic = count(some(1, most_toxic), None)
-    clean = count(some(0, most_clean), frozenset(toxic))
-    # one toxic text of the sample stands for as many labelled ones, and so do clean ones
-    each_toxic, each_clean = rates.get(1, 0) / max(1, toxic[""]), rates.get(0, 0) / max(1, clean[""])
-    share = lambda piece: toxic[piece] * each_toxic / (toxic[piece] * each_toxic + (clean.get(piece, 0) + 0.02) * each_clean)
-    telling = {piece: p for piece in toxic if piece and (p := share(piece)) >= _TELLING}
-    names = sorted(telling)
+                    n, found = reader.count(text)
+                    texts.update(["", *found])
+                    words.update(found)
+                    words[""] += n
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(texts), pa.string()), *[pa.array([c[p] for p in texts], pa.int64()) for c in (texts, words)]], ["piece", "texts", "words"])
+
+        total = rows.mapInArrow(held, "piece string, texts long, words long").groupBy("piece").agg(
+            F.sum("texts").alias("texts"), F.sum("words").alias("words")).checkpoint()
+        texts = total.where("piece = ''").agg(F.max("texts")).first()[0] or 0
+        least = max(3, least_share * texts) if among is None else 1
+        return {"": (0, 0)} | {r["piece"]: (r["texts"], r["words"]) for r in total.where((F.col("texts") >= least) | (F.col("piece") == "")).collect()}
+
+    toxic = count(samples[1], None)
+    clean = count(samples[0], toxic)
+    all_toxic, all_clean = toxic[""][1], clean[""][1]
+    share = all_toxic / max(1, all_toxic + all_clean)
+
+    def denser(piece: str) -> bool:
+        own, other = toxic[piece][1], clean.get(piece, (0, 0))[1]
+        gain = own * math.log(own / (own + other) / share) + (other * math.log(other / (own + other) / (1 - share)) if other else 0)
+        return own * all_clean >= _DENSER * other * all_toxic and gain >= _EVIDENCE
+
+    names = sorted(piece for piece in toxic if piece and denser(piece)) if all_clean else []
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {piece: i for i, piece in enumerate(names)}
+        reader, number = _Reader(letters, names), {piece: i for i, piece in enumerate(names)}
         for batch in batches:
-            held = [sorted(number[p] for _, plain in plain_words(text, letters) for p in pieces(plain) if p in number)
-                    for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32()))], ["pieces"])
-
-    texts = [set(r["pieces"]) for r in some(1, most_toxic).mapInArrow(holders, "pieces array<int>").collect()]
-    return ToxicityModel(letters, {names[i]: telling[names[i]] for i in _cover(texts)}, 0.02)
-
-
-def _cover(texts: list[set[int]]) -> list[int]:
-    """Pieces that explain the toxic texts, each time the one in most texts that none explains yet.
-
-    What merely stands beside a toxic word, as in copies of one text, explains
-    nothing more and is left out.
+            counted = [reader.count(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n for n, _ in counted], pa.int64()), pa.array([[number[p] for p in found] for _, found in counted], pa.list_(pa.int32())),
+                 pa.array([list(found.values()) for _, found in counted], pa.list_(pa.int32()))], ["words", "pieces", "times"])
+
+    # one text of a sample stands for as many labelled ones
+    weight = {label: rates.get(label, 0) / max(1, counts[""][0]) for label, counts in ((1, toxic), (0, clean))}
+    held: dict[int, dict[int, list[tuple[int, int, int]]]] = {label: {i: [] for i in range(len(names))} for label in samples}
+    for label, rows in samples.items():
+        for text, row in enumerate(rows.mapInArrow(holders, "words long, pieces array<int>, times array<int>").collect() if names else ()):
+            for piece, times in zip(row["pieces"], row["times"]):
+                held[label][piece].append((text, times, row["words"]))
+    return ToxicityModel(letters, {names[i]: sign for i, sign in _telling(held[1], held[0], weight[1], weight[0]).items()})
+
+
+def _telling(toxic: dict[int, list], clean: dict[int, list], each_toxic: float, each_clean: float) -> dict[int, Sign]:
+    """The pieces that tell toxic texts from clean ones, from (text, words with the piece, words) of the texts that hold each.
+
+    Pieces that call most toxic texts come first. One that stands in the same
+    texts as a piece before it, as in copies of one text, is left out.
     """
-    chosen, in_all = [], Counter(p for held in texts for p in held)
-    while left := Counter(p for held in texts for p in held):
-        piece = min(left, key=lambda p: (-left[p], -in_all[p], p))
-        chosen.append(piece)
-        texts = [held for held in texts if piece not in held]
-    return chosen
+    found = []
+    for piece, own in toxic.items():
+        other = clean[piece]
+        rate = lambda rows: sum(times for _, times, _ in rows) / sum(words for *_, words in rows)
+        sign = Sign(math.log(len(own) * each_toxic / ((len(other) + 0.02) * each_clean)), 0.0, 0.0)
+        if other and rate(own) > rate(other):
+            sign.more, sign.less = math.log(rate(own) / rate(other)), rate(own) - rate(other)
+        called, wrong = ({text for text, *counts in rows if sign.log_odds(*counts) >= _CALLED} for rows in (own, other))
+        if len(called) * each_toxic * (1 - _TELLING) >= len(wrong) * each_clean * _TELLING and len(called) > 2:
+            found.append((piece, sign, called))
+    chosen: list[tuple] = []
+    for piece, sign, called in sorted(found, key=lambda f: (-len(f[2]), f[0])):
+        if all(len(called & before) < _SAME_TEXTS * len(called) for *_, before in chosen):
+            chosen.append((piece, sign, called))
+    return {piece: sign for piece, sign, _ in chosen}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -184,23 +250,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
-        letters, risk = model.letters, model.risk
-        worst = lambda plain: max((risk.get(p, 0.0) for p in pieces(plain)), default=0.0)
+        reader, signs = _Reader(model.letters, model.signs), model.signs
         for batch in slices(batches):
             scores = []
             for text in batch.column("text").to_pylist():
-                text = (text or "").lower()
-                words = set(text.split())
-                if len(known) > _KNOWN_WORDS:
-                    known.clear()
-                for word in words.difference(known):
-                    known[word] = worst(plain_word(word, letters))
-                top = max(map(known.__getitem__, words), default=0.0)
-                for spaced in _SPACED.findall(text):
-                    if len(spaced) <= 2 * _LONGEST_DISGUISE:
-                        top = max(top, worst(restore(spaced, letters)))
-                scores.append(max(top, model.otherwise))
+                n, found = reader.count(text)
+                top = max((signs[piece].log_odds(times, n) for piece, times in found.items()), default=-math.inf)
+                scores.append(max(1 / (1 + math.exp(-max(min(top, 30), -30))), model.otherwise))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
