@@ -23,7 +23,7 @@ from martlet.operators.quality import (
 )
 from martlet.schemas import MART, MART_COLUMNS
 from martlet.sinks import catalog
-from martlet.sinks.storage import list_names, mark_done, path_exists
+from martlet.sinks.storage import fresh_dir, list_names, mark_done, remove_own
 from martlet.sinks.tables import create_table, insert_missing, month_of, read_table, upsert
 
 PARTITION = "report_month"
@@ -172,35 +172,40 @@ def resumable_backfill(users: DataFrame, events: DataFrame, orders: DataFrame, p
                        start, end, progress: str, run_ts=None, stop_after: int | None = None) -> DataFrame:
     """Backfill ``start..end`` month by month, recording each finished month under ``progress``.
 
-    The day rows of the whole range are computed once, in one pass over
-    the sources, and staged under ``progress``; each month is then upserted
-    from the stage in calendar order and marked done. After a stop, a
-    restart with the same ``progress`` folder skips finished months and
-    resumes at the first unfinished one; the upsert is keyed by day, so a
-    month interrupted halfway is simply written again. ``created_at`` is the
-    time of the run that wrote the day's month. ``stop_after`` stops the run
-    (raising :class:`BackfillStopped`) after that many months, which is how
-    an interruption is rehearsed. Returns the stored mart once all months are done.
+    A run computes the day rows of all unfinished months in one pass over the
+    sources, then upserts them month by month in calendar order, marking each
+    one done. After a stop, a restart with the same ``progress`` folder skips
+    finished months and computes the others anew, so rows that landed in
+    between count. The upsert is keyed by day, so a month interrupted halfway
+    is simply written again. ``created_at`` is the time of the run that wrote
+    the day's month. A folder that holds another range's progress is rejected.
+    ``stop_after`` stops the run (raising :class:`BackfillStopped`) after that
+    many months, which is how an interruption is rehearsed. Returns the stored
+    mart once all months are done.
     """
     run = run_timestamp(run_ts)
     first, last = as_date(start), as_date(end)
     spark = users.sparkSession
+    progress = progress.rstrip("/")
+    own_range = f"{first}_{last}"
+    if set(list_names(spark, f"{progress}/range")) - {own_range}:
+        raise ValueError(f"{progress} holds the progress of another range than {first} to {last}")
+    mark_done(spark, f"{progress}/range/{own_range}")
     create_table(spark, path, MART, PARTITION)
-    stage = f"{progress.rstrip('/')}/days"
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
-        daily_metrics(users, events, orders, first, last).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    done = set(list_names(spark, f"{progress.rstrip('/')}/months"))
-    written = 0
-    for month in _months(first, last):
-        tag = month.strftime("%Y-%m")
-        if tag in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            raise BackfillStopped(f"stopped before {tag}")
-        nxt = _months(month, month + dt.timedelta(days=31))[-1]
-        rows = staged.filter((F.col("report_date") >= F.lit(month)) & (F.col("report_date") < F.lit(nxt)))
-        upsert_daily_metrics(_stamped(rows, run), path)
-        mark_done(spark, f"{progress.rstrip('/')}/months/{tag}")
-        written += 1
+    done = set(list_names(spark, f"{progress}/months"))
+    waiting = [month for month in _months(first, last) if month.strftime("%Y-%m") not in done]
+    if not waiting:
+        return read_mart(spark, path)
+    stage = fresh_dir(spark, "backfill")
+    try:
+        daily_metrics(users, events, orders, max(first, waiting[0]), last).write.parquet(f"{stage}/days")
+        staged = spark.read.parquet(f"{stage}/days")
+        for written, month in enumerate(waiting):
+            tag = month.strftime("%Y-%m")
+            if stop_after is not None and written >= stop_after:
+                raise BackfillStopped(f"stopped before {tag}")
+            upsert_daily_metrics(_stamped(staged.where(F.trunc("report_date", "month") == F.lit(month)), run), path)
+            mark_done(spark, f"{progress}/months/{tag}")
+    finally:
+        remove_own(spark, stage)
     return read_mart(spark, path)

@@ -10,11 +10,13 @@ their own day however late they land.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.sinks.storage import path_exists
 from martlet.streaming.ingest import DAY, event_stream, merge_event_batch, read_ingested
 
 COUNTS = T.StructType([
@@ -24,23 +26,23 @@ COUNTS = T.StructType([
 ])
 
 
-def refresh_counts(spark: SparkSession, events_table: str, counts_table: str, days: DataFrame) -> None:
-    """Recompute the counts of ``days`` (a column ``event_day``) from the ingested table."""
-    counts = (
-        read_ingested(spark, events_table).join(F.broadcast(days), DAY, "left_semi")
+def day_counts(events: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Counts per type of ``days`` in the ingested table; only those days' partitions are read."""
+    return (
+        events.where(F.col(DAY).isin(list(days)))
         .groupBy(DAY, "event_type").agg(F.count(F.lit(1)).alias("event_count"))
         .select("event_type", "event_count", DAY)
     )
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(counts_table))
 
 
 def count_batch(batch: DataFrame, events_table: str, counts_table: str) -> None:
+    """Merge a micro-batch into the events table and rewrite the counts of its days (at most the calendar's)."""
     spark = batch.sparkSession
     merge_event_batch(batch, events_table)
-    days = batch.select(F.to_date("event_date").alias(DAY)).distinct()
-    if path_exists(spark, events_table):
-        refresh_counts(spark, events_table, counts_table, days)
+    days = [r[0] for r in batch.where("event_date IS NOT NULL").select(F.to_date("event_date")).distinct().collect()]
+    if days:
+        (day_counts(read_ingested(spark, events_table), days).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(counts_table))
 
 
 def read_counts(spark: SparkSession, counts_table: str) -> DataFrame:

@@ -92,6 +92,27 @@ def test_resumable_backfill_resumes_after_stop(spark, tables, tmp_path):
     assert [r[:-1] for r in final] == expected
 
 
+def test_restarted_backfill_counts_rows_that_landed_meanwhile(spark, tmp_path):
+    from martlet.schemas import EVENTS, ORDERS
+    path, progress = str(tmp_path / "mart"), str(tmp_path / "progress")
+
+    # Made-up events, one on the first of each month.
+    def events(*ids):
+        at = [dt.datetime(2025, 1 + i % 3, 1, 12) for i in ids]
+        return spark.createDataFrame([(i, 1, "click", t, "web", None, "{}", t) for i, t in zip(ids, at)], EVENTS)
+
+    users, orders = spark.createDataFrame([], USERS), spark.createDataFrame([], ORDERS)
+    days = ("2025-01-01", "2025-03-02", progress)
+    with pytest.raises(mart_jobs.BackfillStopped):
+        mart_jobs.resumable_backfill(users, events(0, 1, 2), orders, path, *days, run_ts=RUN, stop_after=1)
+    mart_jobs.resumable_backfill(users, events(*range(6)), orders, path, *days, run_ts=RUN)
+    counts = {r["report_date"]: r["total_events"] for r in mart_jobs.read_mart(spark, path).collect()}
+    assert len(counts) == 61
+    assert [counts[D(2025, m, 1)] for m in (1, 2, 3)] == [1, 2, 2]
+    with pytest.raises(ValueError, match="another range"):
+        mart_jobs.resumable_backfill(users, events(0), orders, path, "2025-01-01", "2025-04-01", progress)
+
+
 def test_catch_up_adds_only_missing_days(spark, tables, tmp_path):
     path = str(tmp_path / "mart")
     mart_jobs.store_mart(spark, mart_of(spark, [row(D(2025, 11, 1)), row(D(2025, 11, 5))]), path)

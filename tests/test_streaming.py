@@ -83,6 +83,16 @@ def test_counts_resume_and_include_late_rows(spark, landed, tmp_path):
     assert sorted_rows(out) == sorted_rows(expected)
 
 
+def test_counts_read_only_the_days_of_the_batch(spark, landed, tmp_path):
+    _, drops, _ = landed
+    target = str(tmp_path / "events")
+    ingest.merge_event_batch(spark.read.parquet(drops[0]), target)
+    found = counts.day_counts(ingest.read_ingested(spark, target), [dt.date(2024, 7, 1), dt.date(2024, 7, 3)])
+    assert {r["event_day"] for r in found.collect()} == {dt.date(2024, 7, 1), dt.date(2024, 7, 3)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [event_day" in plan
+
+
 def test_streaming_mart_equals_batch_mart(spark, landed, tmp_path):
     t, drops, _ = landed
     watched, orders_in = str(tmp_path / "in"), str(tmp_path / "orders")
