@@ -35,18 +35,25 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node of the distinct `edges` (a, b) is tied to one other, and no node stands on both sides."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not ends.agg(F.max((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each id of `links` (a, b; integers) is tied to, as (id, component).
 
     Tasks first reduce their links to forests. Then every node's neighbours are
     tied to the smallest one among them, above and below it in turn, until all
     trees are stars. A node with many links is met by aggregation and a join,
-    never gathered.
+    never gathered. The smallest id of a component has no row.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
-    edges = edges.mapInArrow(_forest, "a long, b long").checkpoint()
-    mark = None
-    while True:
+    edges = edges.mapInArrow(_forest, "a long, b long").distinct().checkpoint()
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         edges = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -54,10 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = edges.join(lowest, "a")
         edges = edges.select("a", F.col("low").alias("b")).unionByName(
             edges.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        mark = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
 def confirm_pairs(
@@ -125,4 +129,5 @@ def group_similar(items: DataFrame, alike: Callable[[str, str], Column], confirm
     others = left.join(right, "key").where(
         (F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & alike("a_item", "b_item") & (F.col("key") == first_shared))
     more = confirm(others.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    return connected_components(links.unionByName(more))
+    tied = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(tied.unionByName(more))

@@ -1,9 +1,10 @@
 """Fuzzy line de-duplication: SimHash, pigeonhole blocks, edit similarity, one line kept per group.
 
 A line is compared by its words: lower-case letters and digits, without
-punctuation and spacing. Lines with the same words are one item. Two items are
-candidates when at least one block of their SimHashes is equal, as it must be
-if they differ in fewer bits than there are blocks, and is mostly beyond that.
+punctuation and spacing. Lines with the same words are one item. Words are dealt
+to groups by their hash, and the SimHash of each group is a block. An edited word
+changes its own group's block alone, so two lines that differ in fewer words than
+there are groups share a block, and lines with more edits mostly do.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from martlet.llm.text import ALPHANUMERIC, find_lines, find_words, flat_text, mi
 
 MIN_WORDS = 8
 SIMILAR = 0.85
-#: The SimHash fills three longs, cut into eight blocks of 24 bits.
-_SALTS = (0x1B873593CC9E2D51, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
-_BLOCK_BITS = 24
-_MOST_BITS_APART = 56
+#: Groups of words, each also joined to larger ones for short lines, and the fewest words that make a block.
+_GROUPS, _LEVELS, _BLOCK_WORDS = 6, (6, 3, 2, 1), 4
+#: Bits of 64 in which SimHashes of similar lines may differ: 13 on average at the least similarity, with a deviation of 3.
+_MOST_BITS_APART = 24
 #: Words of up to three bytes are mostly shared by all lines; they count only where a line has few others.
 _SHORT_BYTES, _FEW_WORDS = 3, 4
 
@@ -33,53 +34,76 @@ _SPREAD = np.array([sum(((b >> i) & 1) << (8 * i) for i in range(8)) for b in ra
 _MOST_ADDED = 255
 
 
-def simhash(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """SimHashes of runs of word hashes, a row of longs each: a bit is set where it is in over half of the words.
+def simhash_blocks(hashes: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """SimHashes of lines and of their groups of words: a bit is set where it is in over half of the words' hashes.
 
-    `lengths` are the words' bytes. `first` and `counts` give runs without gaps, none of them empty.
+    `hashes` and `lengths` (in bytes) are those of the words, `counts` the words
+    of each line, none of them 0. Returns a long for each line, its blocks
+    [lines, 12], and which of those count: groups of at least _BLOCK_WORDS
+    words, and a joined group only if none of its parts counts.
     """
+    n, line = len(counts), np.repeat(np.arange(len(counts)), counts)
     used = lengths > _SHORT_BYTES
-    used |= np.repeat(np.add.reduceat(used, first, dtype=np.int64) < _FEW_WORDS, counts)
-    n_used = np.add.reduceat(used, first, dtype=np.int64)
-    parts = -(-counts // _MOST_ADDED)
-    run = np.repeat(np.arange(len(first)), parts)
-    begins = np.cumsum(parts) - parts
-    pieces = first[run] + (np.arange(len(run)) - begins[run]) * _MOST_ADDED
-    out = np.zeros((len(first), 8 * len(_SALTS)), np.uint8)
-    for s, salt in enumerate(_SALTS):
-        octets = mix(hashes ^ np.uint64(salt)).view(np.uint8).reshape(-1, 8)
-        for k in range(8):
-            lanes = np.add.reduceat(_SPREAD[octets[:, k]] * used, pieces).view(np.uint8).reshape(-1, 8)
-            set_in = np.add.reduceat(lanes, begins, axis=0, dtype=np.int64)
-            out[:, 8 * s + k] = np.packbits(2 * set_in > n_used[:, None], axis=1, bitorder="little")[:, 0]
-    return out.view(np.int64)
+    used |= (np.bincount(line, used, n) < _FEW_WORDS)[line]
+    hashes, line = mix(hashes[used] ^ np.uint64(0x1B873593CC9E2D51)), line[used]
+    group = ((hashes >> np.uint64(32)) % np.uint64(_GROUPS)).astype(np.uint8)
+    order = np.argsort(group, kind="stable")
+    cell = group[order].astype(np.int64) * n + line[order]
+    octets = mix(hashes[order]).view(np.uint8).reshape(-1, 8)
+
+    # runs of a cell's words, in pieces that eight-bit counters can hold
+    first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    place = np.arange(len(cell)) - np.repeat(first, np.diff(np.append(first, len(cell))))
+    pieces = np.flatnonzero(place % _MOST_ADDED == 0)
+    begins = np.searchsorted(pieces, first)
+
+    joined = lambda x, level: x.reshape(_GROUPS // level, level, *x.shape[1:]).sum(axis=0)
+    words = np.bincount(cell, minlength=_GROUPS * n).reshape(_GROUPS, n)
+    bits = {level: np.zeros((level, n, 8), np.uint8) for level in _LEVELS}
+    for k in range(8):
+        lanes = np.add.reduceat(_SPREAD[octets[:, k]], pieces).view(np.uint8).reshape(-1, 8)
+        set_in = np.zeros((_GROUPS * n, 8), np.int32)
+        set_in[cell[first]] = np.add.reduceat(lanes, begins, axis=0, dtype=np.int32)
+        for level in _LEVELS:
+            over_half = 2 * joined(set_in.reshape(_GROUPS, n, 8), level) > joined(words, level)[..., None]
+            bits[level][..., k] = np.packbits(over_half, axis=-1, bitorder="little")[..., 0]
+
+    finest = words >= _BLOCK_WORDS
+    blocks, counting, parts = [], [], np.zeros((_GROUPS, n), bool)
+    for level in _LEVELS:
+        counting.append(finest if level == _GROUPS else (joined(words, level) >= _BLOCK_WORDS) & (joined(parts, level) == 0))
+        parts |= np.tile(counting[-1], (_GROUPS // level, 1))
+        salt = mix(np.arange(level, dtype=np.uint64) + np.uint64(level << 8))
+        blocks.append(mix(bits[level].view(np.uint64)[..., 0] ^ salt[:, None]))
+    return bits[1].view(np.int64)[0, :, 0], np.concatenate(blocks).T, np.concatenate(counting).T
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place, identity, word count and SimHash of every line with at least MIN_WORDS words."""
+    """Place, identity, word count, SimHash and blocks of every line with at least MIN_WORDS words."""
     for batch in slices(batches):
         flat, at = flat_text(batch.column("text"))
         start, _, first_line = find_lines(flat, at)
         words = find_words(flat, at, ALPHANUMERIC)
-        hashes = words.hashes()
-        first = np.searchsorted(words.start, start)
-        counts = np.diff(np.append(first, len(hashes)))
-        some = np.flatnonzero(counts)
-        place = np.arange(len(hashes)) - np.repeat(first[some], counts[some])
-        ordered = mix(hashes + mix(place.astype(np.uint64)))
-        bits = simhash(hashes, words.end - words.start, first[some], counts[some]) if len(some) else np.zeros((0, len(_SALTS)), np.int64)
-        identity = np.add.reduceat(ordered, first[some]).view(np.int64) if len(some) else np.zeros(0, np.int64)
-        long = counts[some] >= MIN_WORDS
-        lines = some[long]
+        counts = np.diff(np.append(np.searchsorted(words.start, start), len(words.start)))
+        lines, inside = np.flatnonzero(counts >= MIN_WORDS), np.repeat(counts >= MIN_WORDS, counts)
+        if not len(lines):
+            continue
+        counts, hashes = counts[lines], words.hashes()[inside]
+        first = np.cumsum(counts) - counts
+        place = np.arange(len(hashes)) - np.repeat(first, counts)
+        identity = np.add.reduceat(mix(hashes + mix(place.astype(np.uint64))), first).view(np.int64)
+        bits, blocks, counting = simhash_blocks(hashes, (words.end - words.start)[inside], counts)
+        keys = pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(counting.sum(axis=1))), pa.int32()), pa.array(blocks[counting].view(np.int64)))
         document = np.searchsorted(first_line, lines, side="right") - 1
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(document)), pa.array((lines - first_line[document]).astype(np.int32)),
-             pa.array(identity[long]), pa.array(counts[lines]), *[pa.array(bits[long, i]) for i in range(len(_SALTS))]],
-            ["doc_id", "line", "id", "n_words", "bits0", "bits1", "bits2"])
+             pa.array(identity), pa.array(counts), pa.array(bits), keys],
+            ["doc_id", "line", "id", "n_words", "bits", "keys"])
 
 
 def _alike(x: str, y: str) -> Column:
-    apart = sum(F.bit_count(F.col(f"{x}.bits{i}").bitwiseXOR(F.col(f"{y}.bits{i}"))) for i in range(len(_SALTS)))
+    apart = F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits")))
     small, large = F.least(f"{x}.n_words", f"{y}.n_words"), F.greatest(f"{x}.n_words", f"{y}.n_words")
     return (2 * small >= SIMILAR * (small + large)) & (apart <= _MOST_BITS_APART)
 
@@ -122,19 +146,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     under MIN_WORDS words belong to none. Null and empty texts have no lines.
     """
     found = docs.select("doc_id", "text").mapInArrow(
-        _line_rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, id long, n_words long, bits0 long, bits1 long, bits2 long")
+        _line_rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, id long, n_words long, bits long, keys array<long>")
     found = found.checkpoint()
-    lines = found.groupBy("id", "n_words", "bits0", "bits1", "bits2").agg(
-        F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("times")).checkpoint()
-    bits = [F.col(f"bits{i}") for i in range(len(_SALTS))]
-    blocks = []
-    for k in range(64 * len(_SALTS) // _BLOCK_BITS):
-        long, shift = divmod(k * _BLOCK_BITS, 64)
-        block = F.shiftrightunsigned(bits[long], shift)
-        if shift + _BLOCK_BITS > 64:
-            block = block.bitwiseOR(F.shiftleft(bits[long + 1], 64 - shift))
-        blocks.append(block.bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1)) + F.lit(k << _BLOCK_BITS))
-    items = lines.select("id", "n_words", *bits, F.array(*blocks).alias("keys"))
+    lines = found.groupBy("id", "n_words", "bits").agg(
+        F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("times"), F.first("keys").alias("keys")).checkpoint()
+    items = lines.select("id", "n_words", "bits", "keys")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
