@@ -160,7 +160,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800, passes
     for batch in rows.to_batches(max_chunksize=_FIT_ROWS):
         index, share = ([np.frombuffer(v.as_buffer(), kind) for v in batch.column(c)] for c, kind in (("index", "<i4"), ("share", "<f4")))
         blocks.append((np.cumsum([0, *map(len, index[:-1])]), np.concatenate(index), np.concatenate(share)))
-    del rows
+    del rows, batch, index, share
+    # the fitted rows' memory goes back to the system, not into Arrow's pool
+    pa.default_memory_pool().release_unused()
 
     size = _KINDS << _BITS
     w, bias, seen, seen_bias = np.zeros(size), 0.0, np.full(size, 1e-12), 1e-12
