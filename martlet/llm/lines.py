@@ -1,10 +1,11 @@
 """Fuzzy line de-duplication: SimHash, pigeonhole blocks, edit similarity, one line kept per group.
 
 A line is compared by its words: lower-case letters and digits, without
-punctuation and spacing. Lines with the same words are one item. Words are dealt
-to groups by their hash, and the SimHash of each group is a block. An edited word
-changes its own group's block alone, so two lines that differ in fewer words than
-there are groups share a block, and lines with more edits mostly do.
+punctuation and spacing. Lines with the same words are one item, however short
+they are. To find edited lines, words are dealt to groups by their hash, and the
+SimHash of each group is a block. An edited word changes its own group's block
+alone, so two lines that differ in fewer words than there are groups share a
+block, and lines with more edits mostly do.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.grouping import confirm_pairs, group_similar
-from martlet.llm.text import ALPHANUMERIC, find_lines, find_words, flat_text, mix, slices
+from martlet.llm.text import ALPHANUMERIC, NOT_BLANK, find_lines, find_words, flat_text, hash_ranges, mix, slices
 
+#: Words from which a line is also compared with lines that are not the same.
 MIN_WORDS = 8
 SIMILAR = 0.85
 #: Groups of words, each also joined to larger ones for short lines, and the fewest words that make a block.
@@ -79,26 +81,34 @@ def simhash_blocks(hashes: np.ndarray, lengths: np.ndarray, counts: np.ndarray)
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place, identity, word count, SimHash and blocks of every line with at least MIN_WORDS words."""
+    """Place, identity and word count of every line that is not blank, and SimHash and blocks of those with MIN_WORDS words."""
     for batch in slices(batches):
         flat, at = flat_text(batch.column("text"))
-        start, _, first_line = find_lines(flat, at)
+        start, end, first_line = find_lines(flat, at)
         words = find_words(flat, at, ALPHANUMERIC)
         counts = np.diff(np.append(np.searchsorted(words.start, start), len(words.start)))
-        lines, inside = np.flatnonzero(counts >= MIN_WORDS), np.repeat(counts >= MIN_WORDS, counts)
+        worded, visible = counts > 0, np.append(0, np.cumsum(NOT_BLANK[flat]))
+        marks = ~worded & (visible[end] > visible[start])
+        lines = np.flatnonzero(worded | marks)
         if not len(lines):
             continue
-        counts, hashes = counts[lines], words.hashes()[inside]
-        first = np.cumsum(counts) - counts
+        hashes, first = words.hashes(), np.cumsum(counts) - counts
         place = np.arange(len(hashes)) - np.repeat(first, counts)
-        identity = np.add.reduceat(mix(hashes + mix(place.astype(np.uint64))), first).view(np.int64)
-        bits, blocks, counting = simhash_blocks(hashes, (words.end - words.start)[inside], counts)
-        keys = pa.ListArray.from_arrays(
-            pa.array(np.append(0, np.cumsum(counting.sum(axis=1))), pa.int32()), pa.array(blocks[counting].view(np.int64)))
+        identity, bits, n_keys = np.zeros(len(counts), np.uint64), np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
+        # lines of marks alone are the same if all their bytes are
+        identity[marks] = hash_ranges(flat, start[marks], end[marks])
+        if worded.any():
+            identity[worded] = np.add.reduceat(mix(hashes + mix(place.astype(np.uint64))), first[worded])
+        long, keys = counts >= MIN_WORDS, np.zeros(0, np.int64)
+        if long.any():
+            inside = np.repeat(long, counts)
+            bits[long], blocks, counting = simhash_blocks(hashes[inside], (words.end - words.start)[inside], counts[long])
+            n_keys[long], keys = counting.sum(axis=1), blocks[counting].view(np.int64)
+        keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_keys[lines])), pa.int32()), pa.array(keys))
         document = np.searchsorted(first_line, lines, side="right") - 1
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(document)), pa.array((lines - first_line[document]).astype(np.int32)),
-             pa.array(identity), pa.array(counts), pa.array(bits), keys],
+             pa.array(identity[lines].view(np.int64)), pa.array(counts[lines]), pa.array(bits[lines]), keys],
             ["doc_id", "line", "id", "n_words", "bits", "keys"])
 
 
@@ -142,15 +152,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, line (counted from 0), group_doc_id and group_line (the
     group's first line by doc_id and place) and kept (true for that line
-    alone). Groups are tied by lines that are SIMILAR in their words; lines of
-    under MIN_WORDS words belong to none. Null and empty texts have no lines.
+    alone). Groups are tied by lines with the same words, and from MIN_WORDS
+    words on by lines that are SIMILAR in them. Lines without any word are tied
+    if they are equal; blank ones belong to no group. Null texts have no lines.
     """
     found = docs.select("doc_id", "text").mapInArrow(
         _line_rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, id long, n_words long, bits long, keys array<long>")
     found = found.checkpoint()
     lines = found.groupBy("id", "n_words", "bits").agg(
         F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("times"), F.first("keys").alias("keys")).checkpoint()
-    items = lines.select("id", "n_words", "bits", "keys")
+    items = lines.where(F.col("n_words") >= MIN_WORDS).select("id", "n_words", "bits", "keys")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
