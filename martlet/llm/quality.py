@@ -135,11 +135,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800, passes
     """Fit the classifier on documents (doc_id, text) with a label `quality` of 0 or 1.
 
     At most `per_label` rows of each label are used, those with the smallest
-    hash of doc_id; every fourth of them is held back for the calibration.
+    hash of doc_id; every fourth of them is held back for the calibration,
+    where it stands for as many labelled rows as its label has for each used one.
     Rows without text or label are left out. With one label only, every text
     gets that label's score.
     """
     labels = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label"))
+    total = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     chosen = None
     for label in (0, 1):
         some = labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
@@ -179,23 +181,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800, passes
         w -= 3.0 * slope / np.sqrt(seen)
         bias -= 0.3 * error.sum() / np.sqrt(seen_bias)
     z = margins()
-    a, b = _calibrate(z[held], y[held])
+    stands_for = [total[label] / min(total[label], per_label) for label in (0, 1)]
+    a, b = _calibrate(z[held], y[held], np.where(y[held] == 1, stands_for[1], stands_for[0]))
     return QualityModel(w.reshape(_KINDS, -1).astype(np.float32), float(bias), a, b)
 
 
-def _calibrate(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and shift that make 1 / (1 + exp(-(slope * z + shift))) a probability of y = 1 (Platt scaling)."""
+def _calibrate(z: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that make 1 / (1 + exp(-(slope * z + shift))) a probability of y = 1 (Platt scaling of weighted rows)."""
     good, bad = (y == 1).sum(), (y == 0).sum()
     if not good or not bad:
         return 1.0, 0.0
     target = np.where(y == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+    loss = lambda a, b: (weight * (np.logaddexp(0, a * z + b) - target * (a * z + b))).sum() + 5e-4 * (a - 1) ** 2
     a, b = 1.0, 0.0
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a * z + b, -30, 30)))
-        v = np.maximum(p * (1 - p), 1e-9)
-        gradient = np.array([((p - target) * z).sum() + 1e-3 * (a - 1), (p - target).sum()])
+        v, error = weight * np.maximum(p * (1 - p), 1e-9), weight * (p - target)
+        gradient = np.array([(error * z).sum() + 1e-3 * (a - 1), error.sum()])
         curve = np.array([[(v * z * z).sum() + 1e-3, (v * z).sum()], [(v * z).sum(), v.sum() + 1e-6]])
-        step = np.clip(np.linalg.solve(curve, gradient), -2, 2)
+        step = np.linalg.solve(curve, gradient)
+        # a whole step can overshoot and then swing for ever
+        while loss(a - step[0], b - step[1]) > loss(a, b) and abs(step).max() > 1e-9:
+            step /= 2
         a, b = a - step[0], b - step[1]
     return float(max(a, 1e-3)), float(b)
 
