@@ -34,7 +34,9 @@ _REPLACED, _DOUBLED = -1.0, -2.0
 _EDGES = ".,;:!?\"'()[]{}<>*#%&$|~`_-+=/\\"
 _DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+(€].*|.*([^\W\d_])\1\1.*|(?:[^\W_][.\-_*~]+){2,}[^\W_])", re.S)
 _SPACED = re.compile(r"(?<!\S)[^\W_](?:\s[^\W_]){3,}(?!\S)")
-_LONGEST_DISGUISE = 40
+#: Characters decoded together; longer disguises are cut into parts that overlap by half, so that a word is whole in one of them.
+_PART = 40
+_LONG_REPEAT = re.compile(r"(.)\1{3,}", re.S)
 #: Words whose pieces a task remembers: with few of them telling, and with all of them kept.
 _KNOWN_WORDS, _KNOWN_WHOLE = 300_000, 10_000
 _PIECES = (5, 6)
@@ -65,32 +67,35 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, letters: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one, by Viterbi search over the last two letters."""
+def restore(word: str, letters: np.ndarray, apart: bool = False) -> str:
+    """The likeliest plain word behind a disguised one, by Viterbi search over the last two letters; with `apart`, the likeliest words."""
     code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 0
     paths = {(0, 0): (0.0, "")}
     for char, run in groupby(c for c in word if c.isalnum() or c in LOOKALIKES):
         times = len(list(run))
         options = [(c, 0.0) for c in char if c.isalpha()] + [(c, _REPLACED) for c in LOOKALIKES.get(char, "")]
         lengths = [(1, 0.0)] if times == 1 else [(1, _DOUBLED if times == 2 else 0.0), (2, 0.0)]
+        forms = [(c * n, replaced + repeated) for c, replaced in options or [("", 0.0)] for n, repeated in lengths]
+        if apart:
+            forms += [(f"{c} {c}", replaced) for c, replaced in options if times > 1]
+            forms += [(f" {form}", change) for form, change in forms if form]
         following: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, text) in paths.items():
-            for c, replaced in options or [("", 0.0)]:
-                for n, repeated in lengths:
-                    x, y, total = a, b, cost + replaced + repeated
-                    for _ in range(n if c else 0):
-                        total += letters[x, y, code(c)]
-                        x, y = y, code(c)
-                    if (x, y) not in following or total > following[x, y][0]:
-                        following[x, y] = (total, text + c * n)
+            for form, change in forms:
+                x, y, total = a, b, cost + change
+                for c in form:
+                    total += letters[x, y, code(c)]
+                    x, y = y, code(c)
+                if (x, y) not in following or total > following[x, y][0]:
+                    following[x, y] = (total, text + form)
         paths = following
     return max((cost + letters[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
 
 
-def plain_word(word: str, letters: np.ndarray) -> str:
-    """A word, or a run of single letters with blanks between, restored if it looks disguised."""
+def plain_pieces(word: str, letters: np.ndarray) -> set[str]:
+    """The pieces of a word, or of a run of single letters with blanks between, restored if it looks disguised."""
     if word[1:2].isspace():
-        return restore(word, letters)
+        return _restored_pieces("".join(word.split()), letters, spaced=True)
     bare = word.strip(_EDGES)
     if bare.isalpha() and len(bare) == len(word):
         disguised = any(c * 3 in bare for c in set(bare)) if len(set(bare)) < len(bare) - 1 else False
@@ -98,8 +103,22 @@ def plain_word(word: str, letters: np.ndarray) -> str:
         # one symbol at an edge may stand for a letter; rows of symbols are ornament
         edge = word.rstrip(".,;:?\"'")
         bare = edge if edge[:1] in "$@!|(" and edge[1:2].isalpha() or edge[-1:] in "$@" and edge[-2:-1].isalpha() else bare
-        disguised = bool(_DISGUISED.fullmatch(bare)) and len(bare) <= _LONGEST_DISGUISE
-    return restore(bare, letters) if disguised else bare
+        disguised = bool(_DISGUISED.fullmatch(bare))
+    return _restored_pieces(bare, letters, spaced=False) if disguised else pieces(bare)
+
+
+def _restored_pieces(word: str, letters: np.ndarray, spaced: bool) -> set[str]:
+    """The pieces of a disguised word of any length; a run of spaced letters longer than a part also counts as the words it may hold."""
+    word = _LONG_REPEAT.sub(r"\1\1\1", word)
+    last, found = max(0, len(word) - _PART), set()
+    for at in [*range(0, last, _PART // 2), last]:
+        part = word[at : at + _PART]
+        # where a part is cut, no word begins or ends
+        found |= {p for p in pieces(restore(part, letters)) if (at == 0 or p[0] != "^") and (at == last or p[-1] != "$")}
+        if spaced and last:
+            words = restore(part, letters, apart=True).split()
+            found.update(*map(pieces, words[at > 0 : len(words) - (at < last)]))
+    return found
 
 
 def pieces(word: str) -> set[str]:
@@ -122,11 +141,11 @@ class _Reader:
         text = (text or "").lower()
         words = set(text.split())
         n = len(words)
-        words.update(spaced for spaced in _SPACED.findall(text) if len(spaced) <= 2 * _LONGEST_DISGUISE)
+        words.update(_SPACED.findall(text))
         if len(self.known) > self.most:
             self.known.clear()
         for word in words.difference(self.known):
-            held = pieces(plain_word(word, self.letters))
+            held = plain_pieces(word, self.letters)
             self.known[word] = tuple(held if self.among is None else held & self.among)
         found: Counter = Counter()
         for held in filter(None, map(self.known.__getitem__, words)):
