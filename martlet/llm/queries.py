@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.class_lm import fit_classes, score_texts
 from martlet.llm.decontamination import find_contamination
+from martlet.llm.divergence import source_divergence
 from martlet.llm.language import fit_language, identify_language
 from martlet.llm.licenses import scan_licenses
 from martlet.llm.lines import repeated_lines
@@ -17,6 +19,7 @@ from martlet.llm.packing import pack_documents
 from martlet.llm.quality import fit_quality, judge_quality
 from martlet.llm.sharding import shard_documents
 from martlet.llm.toxicity import fit_toxicity, score_toxicity
+from martlet.llm.vector_codes import encode_vectors, fit_codebooks
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +99,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in the documents."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and the words that set them apart."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook numbers in hex, with its error and that of all vectors of its label."""
+    vectors = _table(spark, folder, "embeddings")
+    books = fit_codebooks(vectors)
+    coded = encode_vectors(vectors, books).select("vec_id", "label", "codes", "error").checkpoint()
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
