@@ -15,6 +15,7 @@ from martlet.llm.language import fit_language, identify_language
 from martlet.llm.licenses import scan_licenses
 from martlet.llm.lines import repeated_lines
 from martlet.llm.near_duplicates import near_duplicates
+from martlet.llm.near_vectors import near_vectors
 from martlet.llm.packing import pack_documents
 from martlet.llm.quality import fit_quality, judge_quality
 from martlet.llm.sharding import shard_documents
@@ -115,3 +116,8 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its group of near duplicates."""
+    return near_vectors(_table(spark, folder, "embeddings"))

@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 
-from martlet.llm import queries
+from martlet.llm import near_vectors, queries
 from martlet.llm.vector_codes import encode_vectors, exact_matmul, fit_codebooks
 
 SCHEMA = "vec_id long, embedding array<float>, label int, codes string"
@@ -63,3 +63,40 @@ def test_codes_of_few_and_no_vectors(spark):
     assert {(r.vec_id, r.error) for r in encode_vectors(few, books).collect()} == {(1, 0), (2, 0), (None, 0)}
     none = few.where("false")
     assert encode_vectors(none, fit_codebooks(none)).count() == 0
+
+
+def test_near_vectors_match_brute_force(spark, monkeypatch):
+    # small regions and balls, so that a small table has many of each
+    monkeypatch.setattr(near_vectors, "REGION", 100)
+    monkeypatch.setattr(near_vectors, "BALL_PART", 60)
+    random = np.random.default_rng(3)
+    vectors = random.normal(0, 1, (700, 24))
+    near = lambda v, n, spread: v + random.normal(0, spread * np.linalg.norm(v) / np.sqrt(len(v)), (n, len(v)))
+    vectors = np.concatenate([
+        vectors, near(vectors[0], 150, 0.2), near(vectors[1], 90, 0.38), near(vectors[2], 7, 0.25), near(vectors[3], 1, 0.3),
+        # a second crowd that overlaps the first one, copies, and the same direction in other lengths
+        near(vectors[0] + 0.45 * np.linalg.norm(vectors[0]) * vectors[4] / np.linalg.norm(vectors[4]), 80, 0.2),
+        np.repeat(vectors[5:6], 40, axis=0), vectors[6:9] * 1e-30, vectors[6:9] * 1e25, np.zeros((1, 24))])
+    ids = random.permutation(3 * len(vectors))[: len(vectors)] - 500
+    rows = [(int(i), v.tolist(), None, "clash") for i, v in zip(ids, vectors)]
+    odd = [(9001, None, 1, ""), (9002, [math.nan] * 24, 1, ""), (9003, [None] * 24, 1, ""), (9004, [], 1, ""), (9005, [1.0], 1, ""), (None, rows[0][1], 1, "")]
+    table = spark.createDataFrame(rows + odd, SCHEMA.replace("float", "double")).repartition(5)
+
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    unit = np.divide(vectors, norms, out=np.zeros_like(vectors), where=norms > 0)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    group = ids.copy()
+    while True:
+        lower = np.minimum(group, np.where(linked, group, 2**62).min(axis=1))
+        if (lower == group).all():
+            break
+        group = lower
+    found = {r.vec_id: r for r in near_vectors.near_vectors(table).collect()}
+    assert len(found) == len(rows) + len(odd)
+    links = np.array([found[i].n_links for i in ids])
+    assert (links <= linked.sum(axis=1)).all() and links.sum() >= 0.97 * linked.sum()
+    assert np.mean([found[i].component_id == g for i, g in zip(ids.tolist(), group)]) >= 0.99
+    assert all(r.kept == (r.component_id in (None, i)) for i, r in found.items())
+    assert all(found[o[0]].n_links == 0 and found[o[0]].kept for o in odd)
+    assert near_vectors.near_vectors(table.where("false")).count() == 0
