@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from martlet.llm.text import slices
 
 _MEMBERS_PER_TASK = 64
+#: Items of a bucket up to which all its pairs are looked at, where finer keys are at hand.
+_CROWD = 32
 
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +100,10 @@ def confirm_pairs(
     )
 
 
-def group_similar(items: DataFrame, alike: Callable[[str, str], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group_similar(
+    items: DataFrame, alike: Callable[[str, str], Column], confirm: Callable[[DataFrame], DataFrame],
+    finer: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Connected components of similar items, as (id, component) for items with a link.
 
     `items` has id, keys (its buckets) and what `alike` compares. `alike(x, y)`
@@ -107,7 +112,10 @@ def group_similar(items: DataFrame, alike: Callable[[str, str], Column], confirm
 
     Every bucket's items are first compared with the bucket's smallest id,
     which ties a group of any size together by as many pairs as it has items.
-    Then only pairs that share a bucket but no group are compared.
+    Then only pairs that share a bucket but no group are compared. Items of
+    crowded buckets must also share one of the finer keys that `finer` gives for
+    their ids: rows (id, finer, size, lead), of which two similar items share one
+    that is a `lead` key of the smaller one.
     """
     traits = [c for c in items.columns if c != "keys"]
     # a pair that shares several buckets counts in the lowest of them alone
@@ -123,11 +131,23 @@ def group_similar(items: DataFrame, alike: Callable[[str, str], Column], confirm
 
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    rest = placed.join(split.where("low <> high AND n > 2").select("key"), "key").where("id <> hub")
-    rest = rest.select("key", "id", "component").join(items.select("id", "keys", F.struct(*traits).alias("item")), "id").checkpoint()
-    left, right = (rest.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "keys", "item")]) for side in "ab")
-    others = left.join(right, "key").where(
-        (F.col("a_id") < F.col("b_id")) & (F.col("a_component") != F.col("b_component")) & alike("a_item", "b_item") & (F.col("key") == first_shared))
-    more = confirm(others.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+    rest = placed.join(split.where("low <> high AND n > 2").select("key", "n"), "key").where("id <> hub")
+    rest = rest.select("key", "n", "id", "component").join(items.select("id", "keys", F.struct(*traits).alias("item")), "id").checkpoint()
+
+    def side(rows: DataFrame, name: str, *shared: str) -> DataFrame:
+        return rows.select(*shared, *[F.col(c).alias(f"{name}_{c}") for c in rows.columns if c not in shared])
+
+    apart = (F.col("a_component") != F.col("b_component")) & alike("a_item", "b_item")
+    few = rest if finer is None else rest.where(F.col("n") <= _CROWD)
+    few = few.drop("n")
+    others = side(few, "a", "key").join(side(few, "b", "key"), "key").where((F.col("a_id") < F.col("b_id")) & apart & (F.col("key") == first_shared))
+    others = others.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    if finer is not None:
+        crowd = rest.where(F.col("n") > _CROWD).select("id", "component", "item").dropDuplicates(["id"])
+        crowd = crowd.join(finer(crowd.select("id")), "id").checkpoint()
+        smaller = F.struct("a_size", "a_id") < F.struct("b_size", "b_id")
+        met = side(crowd.where("lead"), "a", "finer").join(side(crowd, "b", "finer"), "finer").where(smaller & apart)
+        others = others.unionByName(met.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"))).distinct()
+    more = confirm(others)
     tied = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
     return connected_components(tied.unionByName(more))

@@ -14,9 +14,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.llm.grouping import confirm_pairs, group_similar
 from martlet.llm.text import ALPHANUMERIC, NOT_BLANK, find_lines, find_words, flat_text, hash_ranges, mix, slices
@@ -107,9 +109,9 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_keys[lines])), pa.int32()), pa.array(keys))
         document = np.searchsorted(first_line, lines, side="right") - 1
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(document)), pa.array((lines - first_line[document]).astype(np.int32)),
+            [batch.column("version").take(pa.array(document)), batch.column("doc_id").take(pa.array(document)), pa.array((lines - first_line[document]).astype(np.int32)),
              pa.array(identity[lines].view(np.int64)), pa.array(counts[lines]), pa.array(bits[lines]), keys],
-            ["doc_id", "line", "id", "n_words", "bits", "keys"])
+            ["version", "doc_id", "line", "id", "n_words", "bits", "keys"])
 
 
 def _alike(x: str, y: str) -> Column:
@@ -147,6 +149,46 @@ def _word_lists(texts: pa.Array) -> list[list[int]]:
     return [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
 
 
+def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of the lines that each document's `needed` (line, id) names."""
+    for batch in slices(batches):
+        ids, found = [], []
+        for text, needed in zip(batch.column("text").to_pylist(), batch.column("needed").to_pylist()):
+            own = (text or "").split("\n")
+            ids.extend(n["id"] for n in needed)
+            found.extend(own[n["line"]] for n in needed)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.string())], ["id", "text"])
+
+
+def _numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each line (id, text), the k-th one of a kind hashed with k, so that a line's are distinct."""
+    for batch in slices(batches):
+        words = find_words(*flat_text(batch.column("text")), ALPHANUMERIC)
+        hashes, line = words.hashes(), words.document
+        order = np.lexsort((hashes, line))
+        hashes, line = hashes[order], line[order]
+        first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1]))) if len(line) else line
+        again = np.arange(len(line)) - np.repeat(first, np.diff(np.append(first, len(line))))
+        word = mix(hashes + again.astype(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(line)), pa.array(word)], ["id", "word"])
+
+
+def _rare_words(texts: DataFrame) -> DataFrame:
+    """Finer keys for lines (id, text) that share a passage but little else: the rarest words of each.
+
+    Two SIMILAR lines share so many words that they also share one of the few
+    rarest ones of each, whichever words those are.
+    """
+    words = texts.mapInArrow(_numbered_words, "id long, word long").checkpoint()
+    times = words.groupBy("word").agg(F.count("*").alias("n"))
+    rarest = words.join(times, "word").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
+    size = F.size("words")
+    # words that a line must share with a longer one, and with any one
+    prefix = lambda share: (size - F.ceil(size * share - 1e-9) + 1).cast("int")
+    return rarest.select("id", size.alias("size"), prefix(SIMILAR).alias("leads"), F.posexplode(F.slice("words", F.lit(1), prefix(SIMILAR / (2 - SIMILAR))))).select(
+        "id", F.col("col.word").alias("finer"), "size", (F.col("pos") < F.col("leads")).alias("lead"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of documents (doc_id, text) that stand more than once, up to small edits.
 
@@ -155,28 +197,42 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     alone). Groups are tied by lines with the same words, and from MIN_WORDS
     words on by lines that are SIMILAR in them. Lines without any word are tied
     if they are equal; blank ones belong to no group. Null texts have no lines.
+    Rows that repeat a doc_id with another text are documents of their own, told
+    apart by `version`, a hash of the text; rows repeated whole are one document.
     """
-    found = docs.select("doc_id", "text").mapInArrow(
-        _line_rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, id long, n_words long, bits long, keys array<long>")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    found = docs.mapInArrow(
+        _line_rows, f"version long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, id long, n_words long, bits long, keys array<long>")
     found = found.checkpoint()
     lines = found.groupBy("id", "n_words", "bits").agg(
-        F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("times"), F.first("keys").alias("keys")).checkpoint()
+        F.min(F.struct("doc_id", "version", "line")).alias("place"), F.count("*").alias("times"), F.first("keys").alias("keys")).checkpoint()
     items = lines.where(F.col("n_words") >= MIN_WORDS).select("id", "n_words", "bits", "keys")
 
+    def texts(needed: DataFrame) -> DataFrame:
+        places = lines.join(needed, "id").select("place.doc_id", "place.version", F.struct("place.line", "id").alias("needed"))
+        places = places.groupBy("doc_id", "version").agg(F.collect_list("needed").alias("needed"))
+        return docs.dropDuplicates(["doc_id", "version"]).join(places, ["doc_id", "version"]).select("text", "needed").mapInArrow(_line_texts, "id long, text string")
+
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
         needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-        places = lines.join(needed, "id").select("id", F.col("place.doc_id").alias("doc_id"), F.col("place.line").alias("line"))
-        texts = docs.select("doc_id", "text").join(places, "doc_id").select("id", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
-        return confirm_pairs(texts, pairs, _word_lists, edit_similar)
+        return confirm_pairs(texts(needed), pairs, _word_lists, edit_similar)
 
-    groups = group_similar(items, _alike, confirm)
+    groups = group_similar(items, _alike, confirm, lambda ids: _rare_words(texts(ids)))
     grouped = lines.join(groups, "id", "left").select("id", "place", "times", F.coalesce("component", "id").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("place").alias("first"), F.sum("times").alias("times")).where("times > 1")
     repeated = grouped.select("id", "component").join(firsts, "component").select("id", "first")
+    first = [F.col(c).eqNullSafe(F.col(f"first.{c}")) for c in ("doc_id", "version", "line")]
     return found.join(repeated, "id").select(
         "doc_id", "line", F.col("first.doc_id").alias("group_doc_id"), F.col("first.line").alias("group_line"),
-        (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("line") == F.col("first.line"))).alias("kept"))
+        (first[0] & first[1] & first[2]).alias("kept"), "version")
+
+
+@F.pandas_udf(T.StringType())
+def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    return pd.Series([
+        text if lines is None else "\n".join(line for i, line in enumerate(text.split("\n")) if i not in out)
+        for text, lines, out in ((t, d, set() if d is None else set(d.tolist())) for t, d in zip(texts, dropped))], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -184,8 +240,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Texts without repeated lines, null and empty ones included, stay as they are.
     """
-    dropped = repeated_lines(docs).where("NOT kept").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    joined = docs.join(dropped, docs["doc_id"] == dropped["_doc"], "left")
-    cleaned = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left))
+    dropped = repeated_lines(docs).where("NOT kept").groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(
+        F.collect_set("line").alias("_lines"))
+    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
+    cleaned = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(_without_lines("text", "_lines")))
     return cleaned.where(r"_lines IS NULL OR text RLIKE '[^\\x20\\x09-\\x0D]'").select(docs.columns)
