@@ -152,4 +152,6 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     found = found.unionByName(others.select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value")))
     found = found.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     rank = F.expr("row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)")
-    return found.withColumn("rank", rank).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    # the first bound alone lets tasks drop lower ranks before the exchange
+    most = max(top_terms, *map(len, named.values())) if named else top_terms
+    return found.withColumn("rank", rank).where((F.col("rank") <= most) & ((F.col("part") == "pair") | (F.col("rank") <= top_terms)))
