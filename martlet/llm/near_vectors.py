@@ -178,7 +178,7 @@ class Regions:
         sample = sample[np.random.default_rng(0).permutation(len(sample))]
 
         few = sample[:HUB_SAMPLE]
-        close = few @ few.T >= np.cos(_HALF)
+        close = np.concatenate([few[i : i + _BLOCK] @ few.T >= np.cos(_HALF) for i in range(0, len(few), _BLOCK)]) if len(few) else np.zeros((0, 0), bool)
         held, hubs, sizes = close.sum(axis=1), [], []
         while len(few) and held.max() >= BALL_SAMPLES:
             hub = int(held.argmax())
