@@ -86,6 +86,67 @@ def json_kind_of(text: str | None) -> str | None:
     return OBJECT if isinstance(parsed, dict) else VALUE
 
 
+class _Number(str):
+    """A JSON number as written, told apart from text."""
+
+
+def _plain(value):
+    """Text, or a number as written; None for all else."""
+    return value if isinstance(value, str) else None
+
+
+def _outer_scalars(text: str) -> dict:
+    """The text and number values at the top of a well-formed object that is nested beyond the parser's recursion."""
+    found, depth, key, value_next, at = {}, 0, None, False, 0
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        at = token.end()
+        if depth == 1 and value_next:
+            found[key] = json.loads(token[1]) if token[1] else _Number(token[2]) if token[2] and token[2] not in ("true", "false", "null") else None
+            value_next = False
+        elif depth == 1 and token[1]:
+            key = json.loads(token[1])
+        elif depth == 1 and token[3] == ":":
+            value_next = True
+        depth += (token[3] in ("[", "{")) - (token[3] in ("]", "}")) if token[3] else 0
+    return found
+
+
+def object_scalars(text: str | None) -> dict[str, str]:
+    """Top-level text and number values of a text that is one JSON object, by key; empty for any other text.
+
+    The last value of a repeated key counts. Numbers are :class:`_Number`, as
+    written, so none is rounded.
+    """
+    if text is None or json_kind_of(text) != OBJECT:
+        return {}
+    try:
+        found = json.loads(text, parse_int=_Number, parse_float=_Number)
+    except RecursionError:
+        found = _outer_scalars(text)
+    return {key: _plain(value) for key, value in found.items()}
+
+
+def text_value(values: dict, key: str) -> str | None:
+    """The text under ``key``. Half a surrogate pair, which is no character, becomes U+FFFD."""
+    value = values.get(key)
+    if value is None or isinstance(value, _Number):
+        return None
+    return value.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+_WHOLE = re.compile("-?[0-9]{1,19}")
+
+
+def long_value(values: dict, key: str) -> int | None:
+    """The number under ``key`` if it is written without fraction or exponent and fits 64 bits."""
+    value = values.get(key)
+    if not isinstance(value, _Number) or not _WHOLE.fullmatch(value):
+        return None
+    number = int(value)
+    return number if -(2**63) <= number < 2**63 else None
+
+
 @F.pandas_udf(T.StringType())
 def json_kind(texts: pd.Series) -> pd.Series:
     """Vectorised :func:`json_kind_of` over an Arrow batch."""

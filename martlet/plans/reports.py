@@ -12,8 +12,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from martlet.operators.activity import daily_activity, event_distributions, most_active_users
 from martlet.operators.reports import event_distribution, premium_by_country, top_active_users, \
     yesterday_events_by_type
+from martlet.sinks import versioned
+from martlet.sinks.storage import fresh_dir, remove_own
 
 log = logging.getLogger(__name__)
 
@@ -67,3 +70,31 @@ def event_activity_report(events: DataFrame, users: DataFrame, as_of, days: int
             log.error("report %s failed: %s", name, exc)
             run.failures[name] = exc
     return run
+
+
+def rerun_activity_reports(events: DataFrame, users: DataFrame, first, last, sink: str, days: int = 7, n: int = 10,
+                           deduplicated: bool = False) -> ReportRun:
+    """The event distribution and the ``n`` most active users of every day from ``first`` to ``last``, written anew.
+
+    Each day's report covers the ``days`` days before it and nothing else, so a
+    later run gives the same figures but for events that landed since. The
+    events are counted once for both reports and all days. Each report replaces
+    its table under ``sink`` in one step; a failure of one is recorded in
+    ``failures`` and leaves its earlier table and the other report alone.
+    """
+    run, spark = ReportRun(), events.sparkSession
+    stage = fresh_dir(spark, "activity")
+    daily_activity(events, first, last, days, deduplicated).write.parquet(stage)
+    activity = spark.read.parquet(stage)
+    builders = {
+        "event_distribution": lambda: event_distributions(activity, first, last, days),
+        "top_active_users": lambda: most_active_users(activity, users, first, last, days, n),
+    }
+    for name, build in builders.items():
+        try:
+            run.results[name] = versioned.replace(build(), f"{sink.rstrip('/')}/{name}")
+        except Exception as error:
+            log.error("report %s failed: %s", name, error)
+            run.failures[name] = error
+    remove_own(spark, stage)
+    return run

@@ -19,13 +19,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.operators import approx, dashboard, engagement, lateness, mart, quality, reports
+from martlet.operators import approx, dashboard, engagement, lateness, mart, profiles, properties, quality, reports
 from martlet.operators.events import deduplicate_events as _deduplicate_events
 from martlet.plans import dashboard as dashboard_job
-from martlet.plans import initialize, layout
+from martlet.plans import initialize, layout, rebuild
 from martlet.plans import reports as report_jobs
 from martlet.sinks.storage import fresh_dir
-from martlet.sources import generate
 from martlet.sources.tables import EVENTS, MART, ORDERS, USERS, ShopTables
 from martlet.streaming import counts as stream_counts
 from martlet.streaming import ingest as stream_ingest
@@ -38,11 +37,6 @@ RANGE_START = dt.date(2024, 6, 1)
 RANGE_END = dt.date(2026, 1, 31)
 STORED_RANGE_END = dt.date(2025, 12, 31)
 LAST_REFRESH = dt.datetime(2025, 11, 10, 0, 0, 0)
-SEED = 20240601
-
-# The seed data's sizes; generated stand-ins are at least this large and
-# grow with the live tables they stand in for.
-SEED_USERS, SEED_EVENTS, SEED_ORDERS = 10000, 100000, 50000
 
 
 def _t(spark: SparkSession, folder: str) -> ShopTables:
@@ -121,6 +115,30 @@ def event_activity_report(spark, folder):
     return run.results["event_distribution"]
 
 
+def rerun_activity_reports(spark, folder):
+    t = _t(spark, folder)
+    run = report_jobs.rerun_activity_reports(t.events, t.users, RANGE_START, RANGE_END, fresh_dir(spark, "activity-reports"))
+    if "event_distribution" in run.failures:
+        raise run.failures["event_distribution"]
+    return run.results["event_distribution"]
+
+
+# Users and their visits --------------------------------------------------------
+
+def build_user_profiles(spark, folder):
+    t = _t(spark, folder)
+    return rebuild.store_user_profiles(t.users, t.events, t.orders, fresh_dir(spark, "user-profiles"))
+
+
+def attribute_orders_to_visits(spark, folder):
+    t = _t(spark, folder)
+    return profiles.attribute_orders(t.orders, t.events)
+
+
+def flatten_event_properties(spark, folder):
+    return properties.flatten_properties(_t(spark, folder).events)
+
+
 # Engagement ------------------------------------------------------------------
 
 def daily_active_users(spark, folder):
@@ -181,6 +199,11 @@ def stale_mart_days(spark, folder):
     return mart.stale_mart_days(t.mart, t.users, t.events, t.orders, RANGE_START, STORED_RANGE_END)
 
 
+def rebuild_mart_from_landed_data(spark, folder):
+    t = _t(spark, folder)
+    return rebuild.rebuild_mart(t.users, t.events, t.orders, fresh_dir(spark, "rebuild-mart"), RANGE_START, RANGE_END, RUN_TS)
+
+
 # Dashboard and mart summaries ----------------------------------------------
 
 def revenue_by_day(spark, folder):
