@@ -62,13 +62,13 @@ def first_ingested(events: DataFrame, columns: Sequence[str] | None = None) -> D
     return events.groupBy("event_id").agg(first).select("event_id", *row)
 
 
-def first_ingested_within(events: DataFrame, lo_ts, hi_ts=None, columns: Sequence[str] = ()) -> DataFrame:
+def first_ingested_within(events: DataFrame, lo_ts, hi_ts=None, columns: Sequence[str] = (), short: bool = False) -> DataFrame:
     """Events whose earliest copy is dated in ``[lo_ts, hi_ts)`` (no upper bound when ``hi_ts`` is None).
 
     Equal to ``first_ingested(events).filter(window)``. With only fixed-width
     columns that is how it runs: a hash aggregate over a few narrow columns.
     When text columns are carried, whose de-duplication would sort whole
-    rows, the events are first reduced to those with a copy dated in the
+    rows, or the window is ``short`` against the table, the events are first reduced to those with a copy dated in the
     window (a semi-join; the bound is pushed into its scan), and only their
     copies, wherever dated, are compared.
     """
@@ -77,7 +77,7 @@ def first_ingested_within(events: DataFrame, lo_ts, hi_ts=None, columns: Sequenc
     if hi_ts is not None:
         in_window = in_window & (F.col("event_date") < hi_ts)
     types = {f.name: f.dataType for f in events.schema.fields}
-    if not all(isinstance(types[c], _FIXED_WIDTH) for c in cols):
+    if short or not all(isinstance(types[c], _FIXED_WIDTH) for c in cols):
         seen = events.filter(in_window).select("event_id").distinct()
         events = events.join(seen, "event_id", "left_semi")
     return first_ingested(events, cols).filter(in_window).select("event_id", *cols)

@@ -37,6 +37,9 @@ from martlet.operators.events import first_ingested_within
 # broadcast (a million 64-byte rows is 64 MB).
 BROADCAST_MAX_DAYS = 1_000_000
 
+#: Up to so many days, events are first reduced to those with a copy in the range, whatever the table spans.
+SHORT_DAYS = 7
+
 COMPLETED = "completed"
 
 
@@ -87,7 +90,7 @@ def events_per_day(events: DataFrame, start, end, deduplicated: bool = False) ->
         ev = prune_days(events, "event_day", start, end).select("event_id", "event_date").filter(
             (F.col("event_date") >= lo) & (F.col("event_date") < hi))
     else:
-        ev = first_ingested_within(events, lo, hi)
+        ev = first_ingested_within(events, lo, hi, short=days_between(start, end) <= SHORT_DAYS)
     return (
         ev.groupBy(day_of(F.col("event_date")).alias("report_date"))
         .agg(F.count(F.lit(1)).alias("total_events"))

@@ -1,10 +1,9 @@
 """Jobs that keep the stored daily-metrics mart.
 
-The mart is a Parquet table partitioned by ``report_month`` and keyed by
-``report_date``. Every job computes day rows with
-:func:`martlet.operators.mart.daily_metrics` -- one pass over each source,
-never a loop over days -- and writes them with a keyed upsert that rewrites
-only the touched months, so a rerun leaves the same table.
+The mart is a versioned table keyed by ``report_date``. Every job computes day
+rows with :func:`martlet.operators.mart.daily_metrics` -- one pass over each
+source, never a loop over days -- and writes them with a keyed upsert. All days
+of a run change together, and a rerun leaves the same table.
 """
 
 from __future__ import annotations
@@ -22,44 +21,47 @@ from martlet.operators.quality import (
     check_mart_fresh, check_mart_invariants, raise_if_not_fresh, raise_on_blocking,
 )
 from martlet.schemas import MART, MART_COLUMNS
-from martlet.sinks import catalog
+from martlet.sinks import catalog, versioned
 from martlet.sinks.storage import fresh_dir, list_names, mark_done, remove_own
-from martlet.sinks.tables import create_table, insert_missing, month_of, read_table, upsert
-
-PARTITION = "report_month"
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """The stored mart at ``path`` with its eight columns."""
-    return read_table(spark, path, MART, PARTITION)
+    return versioned.read(spark, path, MART)
 
 
 def store_mart(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write mart rows as a new stored mart at ``path`` in the stored layout (partitioned by month)."""
-    (rows.select(*MART_COLUMNS).withColumn(PARTITION, month_of("report_date"))
-     .write.mode("errorifexists").partitionBy(PARTITION).parquet(path))
-    return read_mart(spark, path)
+    """Store mart rows as a new mart at ``path``, which must hold none."""
+    if versioned.exists(spark, path):
+        raise FileExistsError(f"{path} holds a mart already")
+    return versioned.replace(rows.select(*MART_COLUMNS), path)
+
+
+def _create(spark: SparkSession, path: str) -> None:
+    if not versioned.exists(spark, path):
+        versioned.replace(spark.createDataFrame([], MART), path)
 
 
 def create_daily_metrics_table(spark: SparkSession, path: str, table_name: str | None = None) -> DataFrame:
     """Create the mart table at ``path`` if absent, keeping any stored rows; returns it.
 
     With ``table_name`` (for example ``sandbox.daily_metrics``) the namespace
-    and a catalog table over ``path`` are created too, if absent.
+    is created too, if absent, and the mart gets that name for SQL users.
     """
-    create_table(spark, path, MART, PARTITION)
+    _create(spark, path)
     if table_name:
-        catalog.register(spark, table_name, path, MART, PARTITION)
+        catalog.register(spark, table_name, path)
     return read_mart(spark, path)
 
 
 def upsert_daily_metrics(updates: DataFrame, path: str, table_name: str | None = None) -> DataFrame:
     """Insert or replace mart rows by ``report_date``; other days stay as stored.
 
-    Fails on repeated update days with the target unchanged. A catalog table
-    ``table_name`` over ``path`` is refreshed afterwards. Returns the stored mart.
+    All days change in one step. Fails on repeated update days with the target
+    unchanged. SQL users of ``table_name`` see the new rows afterwards. Returns
+    the stored mart.
     """
-    out = upsert(updates.select(*MART_COLUMNS), path, MART, ["report_date"], PARTITION, month_of("report_date"))
+    out = versioned.upsert(updates, path, MART, ["report_date"])
     if table_name:
         catalog.refresh(updates.sparkSession, table_name)
     return out
@@ -120,7 +122,7 @@ def catch_up_missed_days(users: DataFrame, events: DataFrame, orders: DataFrame,
     run = run_timestamp(run_ts)
     last = (as_date(as_of) if as_of is not None else run.date()) - dt.timedelta(days=1)
     spark = users.sparkSession
-    create_table(spark, path, MART, PARTITION)
+    _create(spark, path)
     stored = read_mart(spark, path)
     first = stored.agg(F.min("report_date")).first()[0]
     if first is None or first > last:
@@ -133,7 +135,7 @@ def catch_up_missed_days(users: DataFrame, events: DataFrame, orders: DataFrame,
     days = missing.filter(F.col("report_date").between(F.lit(lo), F.lit(hi)))
     rows = daily_metrics(users, events, orders, lo, hi).join(
         F.broadcast(days) if n <= 1_000_000 else days, "report_date", "left_semi")
-    return insert_missing(_stamped(rows, run), path, MART, ["report_date"], PARTITION, month_of("report_date"))
+    return versioned.upsert(_stamped(rows, run), path, MART, ["report_date"], replace_stored=False)
 
 
 def repair_late_days(users: DataFrame, events: DataFrame, orders: DataFrame, path: str,
@@ -146,14 +148,13 @@ def repair_late_days(users: DataFrame, events: DataFrame, orders: DataFrame, pat
     """
     run = run_timestamp(run_ts)
     spark = users.sparkSession
-    create_table(spark, path, MART, PARTITION)
-    touched = days_touched_since(events, cutoff)
-    lo, hi = touched.agg(F.min("report_date"), F.max("report_date")).first()
-    if lo is None:
+    _create(spark, path)
+    # calendar days, so few that the driver can hold them
+    touched = [day for (day,) in days_touched_since(events, cutoff).collect()]
+    if not touched:
         return read_mart(spark, path).limit(0)
-    rows = daily_metrics(users, events, orders, lo, hi).join(F.broadcast(touched), "report_date", "left_semi")
-    upsert_daily_metrics(_stamped(rows, run), path)
-    return read_mart(spark, path).join(F.broadcast(days_touched_since(events, cutoff)), "report_date", "left_semi")
+    rows = daily_metrics(users, events, orders, min(touched), max(touched)).where(F.col("report_date").isin(touched))
+    return upsert_daily_metrics(_stamped(rows, run), path).where(F.col("report_date").isin(touched))
 
 
 class BackfillStopped(RuntimeError):
@@ -191,7 +192,7 @@ def resumable_backfill(users: DataFrame, events: DataFrame, orders: DataFrame, p
     if set(list_names(spark, f"{progress}/range")) - {own_range}:
         raise ValueError(f"{progress} holds the progress of another range than {first} to {last}")
     mark_done(spark, f"{progress}/range/{own_range}")
-    create_table(spark, path, MART, PARTITION)
+    _create(spark, path)
     done = set(list_names(spark, f"{progress}/months"))
     waiting = [month for month in _months(first, last) if month.strftime("%Y-%m") not in done]
     if not waiting:

@@ -1,38 +1,37 @@
 """Naming stored tables in the session catalog, so SQL users can query them.
 
-Tables stay where the jobs write them; the catalog entry is an external
-Parquet table over that path. After a job adds or replaces partitions,
-:func:`refresh` recovers the partition list and drops cached file listings.
+A versioned table moves to a new folder with every change. Its catalog entry is
+therefore a view over the current folder, which :func:`refresh` points at the
+new one in a single step.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
+
+from martlet.sinks import versioned
+
+_PATH = "martlet.path"
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def register(spark: SparkSession, name: str, path: str, schema: T.StructType,
-             partition_column: str | None = None) -> None:
-    """Create namespace and table ``name`` (``ns.table``) over ``path`` if absent; stored rows stay."""
+def _point(spark: SparkSession, name: str, path: str) -> None:
+    (folder,) = versioned.data_paths(spark, path)
+    kept, source = path.replace("\\", "\\\\").replace("'", "\\'"), folder.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ('{_PATH}' = '{kept}') AS SELECT * FROM parquet.`{source}`")
+
+
+def register(spark: SparkSession, name: str, path: str) -> None:
+    """Name the unpartitioned versioned table at ``path`` ``name`` (``namespace.table``), creating the namespace if absent."""
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
-    fields = list(schema.fields)
-    if partition_column and partition_column not in schema.fieldNames():
-        fields.append(T.StructField(partition_column, T.DateType()))
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    partitioned = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
-    location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING parquet{partitioned} "
-              f"LOCATION '{location}'")
-    refresh(spark, name, bool(partition_column))
-
-
-def refresh(spark: SparkSession, name: str, partitioned: bool = True) -> None:
-    """Pick up partitions and files a job wrote under the table's path."""
-    if partitioned:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
+    _point(spark, name, path)
+
+
+def refresh(spark: SparkSession, name: str) -> None:
+    """Show SQL users the table as it is stored now."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)} ('{_PATH}')").first()
+    _point(spark, name, found["value"])

@@ -1,149 +1,19 @@
-"""Stored Parquet tables maintained by jobs.
-
-Parquet has no ``MERGE`` and no enforced keys, so the operations here give
-the guarantees the jobs need:
-
-* :func:`create_table` creates an empty table with a schema only when the
-  path holds none, never touching stored rows;
-* :func:`upsert` replaces rows by key, rewriting only the partitions the
-  updates touch (dynamic partition overwrite), after rejecting repeated
-  update keys while the target is still unchanged;
-* :func:`write_clustered_by_day` lays a fact table out by day for pruned reads;
-* :func:`append_with_defaults` appends rows, filling absent columns with
-  defaults and new serial ids.
-
-A stored mart is partitioned by month (``report_month``), which follows from
-its key, so an upsert of a few days rewrites one or two small partitions.
+"""Writing stored Parquet tables: whole datasets, day-clustered layouts, and appends with defaults.
+
+Tables that change in place are kept by :mod:`martlet.sinks.versioned`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.functions.time import ntz
-from martlet.sinks.storage import fresh_dir, path_exists, remove_own
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType,
-               partition_column: str | None = None) -> DataFrame:
-    """Read a stored table with its declared schema, dropping the layout's partition column."""
-    full = schema
-    if partition_column and partition_column not in schema.fieldNames():
-        full = T.StructType(schema.fields + [T.StructField(partition_column, T.DateType())])
-    df = spark.read.schema(full).parquet(path)
-    return df.select(*schema.fieldNames())
-
-
-def create_table(spark: SparkSession, path: str, schema: T.StructType,
-                 partition_column: str | None = None) -> bool:
-    """Create an empty table at ``path`` unless one is stored there; True if created.
-
-    Stored rows are never dropped, truncated or rewritten, so running it
-    again changes nothing.
-    """
-    if path_exists(spark, path):
-        return False
-    fields = list(schema.fields)
-    if partition_column and partition_column not in schema.fieldNames():
-        fields.append(T.StructField(partition_column, T.DateType()))
-    empty = spark.createDataFrame([], T.StructType(fields))
-    writer = empty.write.mode("errorifexists")
-    if partition_column:
-        writer = writer.partitionBy(partition_column)
-    writer.parquet(path)
-    return True
-
-
-class DuplicateKeys(ValueError):
-    """Updates repeat a key, so an upsert could not say which row wins."""
-
-
-def month_of(day_col: str) -> F.Column:
-    return F.trunc(F.col(day_col), "month")
-
-
-def upsert(updates: DataFrame, path: str, schema: T.StructType, keys: Sequence[str],
-           partition_column: str, partition_of) -> DataFrame:
-    """Insert or replace ``updates`` by ``keys`` in the stored table at ``path``.
-
-    New keys are inserted, stored rows with an updated key are replaced in
-    every column, and all other rows stay as stored. ``partition_of`` maps
-    the row to its partition value, which must follow from the key.
-
-    Steps, each safe to retry:
-
-    1. stage the updates in the shared folder, computing their values once;
-    2. reject NULL or repeated keys among them, leaving the target unchanged;
-    3. merge the stored rows of the touched partitions with the staged
-       updates (anti-join on the key, then union) and stage the result;
-    4. overwrite just those partitions from the staged merge.
-
-    A rerun with the same updates leaves the same table. Writers must not run
-    concurrently on one table, and a failure inside step 4 can leave some
-    partitions replaced and others not; rerunning the job repairs it.
-    Returns the stored table read back.
-    """
-    spark = updates.sparkSession
-    cols = schema.fieldNames()
-    key_cols = [F.col(k) for k in keys]
-    stage = fresh_dir(spark, "upsert")
-    updates.select(*cols).withColumn(partition_column, partition_of).write.parquet(f"{stage}/updates")
-    staged = read_table(spark, f"{stage}/updates", schema, None).withColumn(partition_column, partition_of)
-    bad = (
-        staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        .filter(reduce(lambda a, b: a | b, [c.isNull() for c in key_cols], F.col("_n") > 1))
-        .limit(1).collect()
-    )
-    if bad:
-        remove_own(spark, stage)
-        raise DuplicateKeys(f"updates repeat or omit key {dict(bad[0].asDict())}")
-    create_table(spark, path, schema, partition_column)
-
-    touched = staged.select(partition_column).distinct()
-    stored = spark.read.schema(
-        T.StructType(schema.fields + [T.StructField(partition_column, T.DateType())])
-    ).parquet(path)
-    kept = (
-        stored.join(F.broadcast(touched), partition_column, "left_semi")
-        .join(staged.select(*keys), list(keys), "left_anti")
-    )
-    merged = kept.select(*cols, partition_column).unionByName(staged.select(*cols, partition_column))
-    merged.write.partitionBy(partition_column).parquet(f"{stage}/merged")
-
-    (
-        spark.read.schema(T.StructType(schema.fields + [T.StructField(partition_column, T.DateType())]))
-        .parquet(f"{stage}/merged")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column).parquet(path)
-    )
-    remove_own(spark, stage)
-    return read_table(spark, path, schema, partition_column)
-
-
-def insert_missing(rows: DataFrame, path: str, schema: T.StructType, keys: Sequence[str],
-                   partition_column: str, partition_of) -> DataFrame:
-    """Add the rows whose key is not stored yet; stored rows are never changed.
-
-    A rerun adds nothing. Returns the stored table read back.
-    """
-    spark = rows.sparkSession
-    create_table(spark, path, schema, partition_column)
-    stored_keys = read_table(spark, path, schema, partition_column).select(*keys)
-    new = rows.select(*schema.fieldNames()).join(stored_keys, list(keys), "left_anti")
-    stage = fresh_dir(spark, "insert")
-    new.withColumn(partition_column, partition_of).write.partitionBy(partition_column).parquet(stage)
-    staged = spark.read.schema(
-        T.StructType(schema.fields + [T.StructField(partition_column, T.DateType())])
-    ).parquet(stage)
-    staged.write.mode("append").partitionBy(partition_column).parquet(path)
-    remove_own(spark, stage)
-    return read_table(spark, path, schema, partition_column)
+from martlet.sinks.storage import fresh_dir, remove_own
 
 
 def write_dataset(df: DataFrame, path: str) -> DataFrame:

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.sinks.storage import fs_path, list_names
+from martlet.sinks.storage import fresh_dir, fs_path, list_names, remove_own
 
 _WRITTEN = "written"
 _END = "end"
@@ -82,6 +83,12 @@ def _read(spark: SparkSession, path: str, folders: Sequence[str], schema: T.Stru
     return stored.parquet(*[f"{path}/data/{f}" for f in folders]).select(*[f.name for f in fields])
 
 
+def data_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the table as of now."""
+    path = path.rstrip("/")
+    return [f"{path}/data/{folder}" for folder in _current(spark, path)[1]]
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType, partition: T.StructField | None = None) -> DataFrame:
     """The table at ``path`` as of now; a filter on its partition column skips folders."""
     path = path.rstrip("/")
@@ -137,6 +144,39 @@ def rewrite(spark: SparkSession, path: str, schema: T.StructType, partition: T.S
     _commit(spark, path, number, [*[f for f in folders if _partition_of(f) not in names], *new])
 
 
+class DuplicateKeys(ValueError):
+    """Updates repeat or omit a key, so an upsert could not say which row wins."""
+
+
+def upsert(updates: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], replace_stored: bool = True) -> DataFrame:
+    """Insert ``updates`` by ``keys`` into an unpartitioned table, in one step; returns the table.
+
+    Stored rows of the same key are replaced in every column or, without
+    ``replace_stored``, kept. Repeated or NULL keys among the updates are rejected.
+    The table is written whole: this suits small ones, such as a row per day.
+    """
+    spark, path = updates.sparkSession, path.rstrip("/")
+    number, folders = _current(spark, path)
+    # computed once: they are checked, matched and written
+    stage = fresh_dir(spark, "upsert")
+    updates.select(*schema.fieldNames()).write.parquet(stage)
+    try:
+        new, stored = spark.read.schema(schema).parquet(stage), _read(spark, path, folders, schema, None)
+        omitted = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        bad = new.groupBy(*keys).agg(F.count("*").alias("_n")).where(omitted | (F.col("_n") > 1)).first()
+        if bad:
+            raise DuplicateKeys(f"updates repeat or omit key {bad.asDict()}")
+        if replace_stored:
+            stored = stored.join(new.select(*keys), list(keys), "left_anti")
+        else:
+            new = new.join(stored.select(*keys), list(keys), "left_anti")
+        merged = _write(stored.select(*schema.fieldNames()).unionByName(new.select(*schema.fieldNames())).coalesce(1), path, None)
+        _commit(spark, path, number, merged)
+    finally:
+        remove_own(spark, stage)
+    return _read(spark, path, merged, schema, None)
+
+
 def partition_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     """Number of files and their bytes in each partition (``column=value``) of the table."""
     path, sizes = path.rstrip("/"), {}

@@ -111,16 +111,14 @@ class StreamingMart:
             .filter(F.col("report_date").between(F.lit(self.start), F.lit(self.end)))
             .distinct()
         )
-        span = touched.agg(F.min("report_date"), F.max("report_date")).first()
-        if span[0] is None:
+        # days of the range, so few that the driver can hold them; only their folders are read
+        days = [day for (day,) in touched.collect()]
+        if not days:
             return
-        lo, hi = span
-        ev = self._events().filter(F.col(DAY).between(F.lit(lo), F.lit(hi)))
-        od = self._orders().filter(F.col(ORDER_DAY).between(F.lit(lo), F.lit(hi)))
+        ev, od = self._events().where(F.col(DAY).isin(days)), self._orders().where(F.col(ORDER_DAY).isin(days))
         rows = (
-            daily_metrics(self.users, ev, od, lo, hi, events_deduplicated=True)
-            .join(F.broadcast(touched), "report_date", "left_semi")
-            .withColumn("created_at", ntz(run_timestamp()))
+            daily_metrics(self.users, ev, od, min(days), max(days), events_deduplicated=True)
+            .where(F.col("report_date").isin(days)).withColumn("created_at", ntz(run_timestamp()))
         )
         upsert_daily_metrics(rows.select(*MART_COLUMNS), self.mart)
 

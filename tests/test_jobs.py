@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from martlet.plans import mart_jobs
 from martlet.plans.layout import cluster_events_by_day, cluster_orders_by_day
 from martlet.schemas import MART, MART_COLUMNS, USERS
-from martlet.sinks.tables import DuplicateKeys, append_with_defaults
+from martlet.sinks.tables import append_with_defaults
+from martlet.sinks.versioned import DuplicateKeys
 from martlet.sources.tables import ShopTables
 from tests.compare import data_dir
 
@@ -52,6 +53,31 @@ def test_upsert_rejects_repeated_days_and_leaves_target(spark, tmp_path):
     assert stored(spark, path) == before
 
 
+def test_upsert_changes_all_months_or_none(spark, tmp_path, monkeypatch):
+    from martlet.sinks import versioned
+    path = str(tmp_path / "mart")
+    mart_jobs.store_mart(spark, mart_of(spark, [row(D(2024, m, 1)) for m in range(1, 7)]), path)
+    before, commit = stored(spark, path), versioned._commit
+    updates = mart_of(spark, [row(D(2024, m, 1), 5, RUN) for m in range(1, 7)])
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(versioned, "_commit", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        mart_jobs.upsert_daily_metrics(updates, path)
+    assert stored(spark, path) == before
+    monkeypatch.setattr(versioned, "_commit", commit)
+    mart_jobs.upsert_daily_metrics(updates, path)
+    assert stored(spark, path) == sorted(tuple(r) for r in updates.collect())
+
+
+def test_one_day_of_events_is_bounded_below_the_deduplication(spark, tables):
+    from martlet.operators.mart import events_per_day
+    plan = events_per_day(tables.events, "2025-11-14", "2025-11-14")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.split("Aggregate", 2)[2]
+
+
 def test_create_table_keeps_rows_and_creates_empty(spark, tmp_path):
     path = str(tmp_path / "mart")
     assert mart_jobs.create_daily_metrics_table(spark, path).count() == 0
