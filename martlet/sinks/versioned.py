@@ -126,12 +126,13 @@ def append(rows: DataFrame, path: str, partition: T.StructField | None = None) -
 
 
 def rewrite(spark: SparkSession, path: str, schema: T.StructType, partition: T.StructField, values: DataFrame,
-            change: Callable[[DataFrame], DataFrame]) -> None:
+            change: Callable[[DataFrame], DataFrame], check: Callable[[DataFrame], None] | None = None) -> None:
     """Replace the rows of some partitions by what ``change`` makes of them, in one step; the others stay untouched.
 
     ``values`` holds the partition values concerned, one column named as the
     partition column; they are few enough for the driver, as the table's folders
-    are. ``change`` must return rows of these partitions alone.
+    are. ``change`` must return rows of these partitions alone. ``check`` sees
+    these as written, before they count.
     """
     path = path.rstrip("/")
     number, folders = _current(spark, path)
@@ -141,6 +142,8 @@ def rewrite(spark: SparkSession, path: str, schema: T.StructType, partition: T.S
     new = _write(changed, path, partition)
     if strays := {_partition_of(f) for f in new} - names:
         raise ValueError(f"changed rows belong to other partitions: {sorted(strays)[:5]}")
+    if check:
+        check(_read(spark, path, new, schema, partition))
     _commit(spark, path, number, [*[f for f in folders if _partition_of(f) not in names], *new])
 
 
