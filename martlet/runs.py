@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martlet.operators import approx, dashboard, engagement, lateness, mart, profiles, properties, quality, reports
 from martlet.operators.events import deduplicate_events as _deduplicate_events
 from martlet.plans import dashboard as dashboard_job
-from martlet.plans import layout, outlook, rebuild
+from martlet.plans import layout, outlook, practice, rebuild
 from martlet.plans import reports as report_jobs
 from martlet.sinks.storage import fresh_dir
 from martlet.sources.tables import EVENTS, MART, ORDERS, USERS, ShopTables
@@ -139,6 +139,11 @@ def flatten_event_properties(spark, folder):
     return properties.flatten_properties(_t(spark, folder).events)
 
 
+def publish_practice_data(spark, folder):
+    t = _t(spark, folder)
+    return practice.publish_practice_data(t.users, t.events, t.orders, fresh_dir(spark, "practice-data"))
+
+
 # Outlook -----------------------------------------------------------------------
 
 def forecast_daily_metrics(spark, folder):

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from martlet.sinks.storage import fresh_dir, fs_path, list_names, remove_own
 
 _WRITTEN = "written"
+_MEMBER = "table"
 _END = "end"
 
 
@@ -118,6 +119,22 @@ def replace(rows: DataFrame, path: str, partition: T.StructField | None = None,
     return written
 
 
+def replace_together(tables: dict[str, DataFrame], path: str) -> None:
+    """Make ``tables``, by name, the whole content of ``path``; all of them change in one step. :func:`read_member` reads one."""
+    path, folder = path.rstrip("/"), f"{_WRITTEN}={uuid.uuid4().hex}"
+    spark = next(iter(tables.values())).sparkSession
+    number, _ = _current(spark, path)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{path}/data/{folder}/{_MEMBER}={name}")
+    _commit(spark, path, number, [f"{folder}/{_MEMBER}={name}" for name in tables])
+
+
+def read_member(spark: SparkSession, path: str, name: str, schema: T.StructType) -> DataFrame:
+    """The table ``name`` of those stored together at ``path``."""
+    path = path.rstrip("/")
+    return _read(spark, path, [f for f in _current(spark, path)[1] if _partition_of(f) == f"{_MEMBER}={name}"], schema, None)
+
+
 def append(rows: DataFrame, path: str, partition: T.StructField | None = None) -> None:
     """Add ``rows`` to the table."""
     spark, path = rows.sparkSession, path.rstrip("/")
