@@ -13,7 +13,7 @@ from martlet.llm.text import slices
 
 _MEMBERS_PER_TASK = 64
 #: Items of a bucket up to which all its pairs are looked at, where finer keys are at hand.
-_CROWD = 32
+_CROWD = 256
 
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _BYTES = np.arange(256)
 #: Byte tables: A-Z lower-cased; bytes that are no ASCII white space; letters, digits and non-ASCII.
