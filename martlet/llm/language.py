@@ -166,7 +166,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             plain = np.append(0, np.cumsum(_ASCII_LETTER[LOWER[flat]]))
             worded = plain[at[1:]] > plain[at[:-1]]
             for i in np.flatnonzero(~worded):
-                worded[i] = bool(_ANY_LETTER.search(batch.column("text")[int(i)].as_py() or ""))
+                # the pattern also finds signs such as ½ and Ⅷ, which are no letters
+                text = batch.column("text")[int(i)].as_py() or ""
+                worded[i] = any(found[0].isalpha() for found in _ANY_LETTER.finditer(text))
             worded &= bool(model.languages)
             best = pooled.argmax(axis=1) if model.languages else np.zeros(len(pooled), int)
             yield pa.RecordBatch.from_arrays([
