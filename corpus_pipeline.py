@@ -11,6 +11,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.llm import queries
 from martlet.llm.decontamination import drop_contaminated
@@ -23,7 +24,11 @@ from martlet.llm.quality import fit_quality, judge_quality
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and the classifier fitted on the labelled ones."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge_quality(docs, model).where("kept").select(docs.columns)
+    # set aside, so that columns named as the judgement's own come back as they were
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    aside = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("_others")
+    judged = judge_quality(docs.select("doc_id", "text", aside), model).where("kept")
+    return judged.select(*[F.col(f"_others.`{c}`").alias(c) if c in others else c for c in docs.columns])
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
