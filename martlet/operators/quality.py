@@ -23,6 +23,11 @@ EVENT_TYPES = ["page_view", "click", "search", "add_to_cart", "checkout", "purch
 CURRENCIES = ["USD", "EUR", "RUB"]
 ORDER_STATUSES = ["completed", "pending", "refunded", "cancelled"]
 
+#: Tasks that share the rows of one key when they are joined with the keys that have no parent row.
+_SHARES = 32
+#: Rows of an input file that follow one another, as a power of two, and go to the same share.
+_RUN_BITS = 14
+
 # Declared column rules of the source tables: (table, column, rule). A rule is
 # "not_null", "max_length_<N>" or "valid_json".
 COLUMN_RULES = [
@@ -213,14 +218,21 @@ def orphan_flag(df: DataFrame, parent: DataFrame, key: str = "user_id") -> DataF
 
     The distinct orphan keys are found first (a partial aggregate, so hot keys
     collapse map-side) and then joined back; Spark picks the join by their size.
+    Runs of rows are dealt to ``_SHARES`` shares, and each orphan key is copied
+    to all of them, so a busy user's rows are spread over tasks while those of
+    one visit mostly stay together, which keeps files small. Rows without a key
+    match nothing and are spread over any number of shares.
     """
     orphans = (
         df.filter(F.col(key).isNotNull()).select(key).distinct()
         .join(parent.select(key), key, "left_anti")
-        .withColumn("_orphan", F.lit(True))
+        .select(key, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_SHARES - 1).cast("bigint"))).alias("_share"),
+                F.lit(True).alias("_orphan"))
     )
+    run = F.xxhash64(F.shiftright(F.monotonically_increasing_id(), _RUN_BITS))
+    shares = F.when(F.col(key).isNull(), F.lit(1 << 31)).otherwise(F.lit(_SHARES).cast("bigint"))
     return (
-        df.join(orphans, key, "left")
+        df.withColumn("_share", F.pmod(run, shares)).join(orphans, [key, "_share"], "left")
         .select(*df.columns, F.coalesce(F.col("_orphan"), F.lit(False)).alias("_orphan"))
     )
 

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.functions.json import INVALID, OBJECT, VALUE, json_kind_of, with_json_kind
 from martlet.operators import quality
@@ -185,3 +186,22 @@ def test_json_of_any_length_and_depth():
     assert json_kind_of('{"a":' * deep + "1" + "}" * deep) == "object"
     for text in ("[" * deep + "]" * (deep - 1), "[" * deep + "1,]" + "]" * (deep - 1), "[" * deep + "]" * deep + "]"):
         assert json_kind_of(text) == "invalid"
+
+
+def test_rows_of_one_busy_user_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # made up for the test: one unknown user, one known user and no user, each on a third of the rows
+        rows = spark.range(0, 600_000, 1, 4).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 8 END AS user_id")
+        flagged = quality.orphan_flag(rows, spark.createDataFrame([(8,)], "user_id bigint"))
+        found = flagged.groupBy("user_id", "_orphan", F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for user, orphan in ((7, True), (8, False), (None, False)):
+        counts = [r["count"] for r in found if r.user_id == user]
+        assert sum(counts) == 200_000 and max(counts) < 80_000
+        assert {r["_orphan"] for r in found if r.user_id == user} == {orphan}
