@@ -22,11 +22,13 @@ EVENT_DAY = T.StructField("event_day", T.DateType())
 
 
 def _clean_and_bad(flagged: DataFrame, stage: str) -> tuple[DataFrame, DataFrame]:
-    """Rows without and with a ``reason``, written once so that the checks run once."""
-    flagged.withColumn("_bad", F.col("reason").isNotNull()).write.partitionBy("_bad").parquet(stage)
-    fields = [*flagged.schema.fields, T.StructField("_bad", T.BooleanType())]
-    staged = flagged.sparkSession.read.schema(T.StructType(fields)).parquet(stage)
-    return staged.where("NOT _bad").drop("_bad", "reason"), staged.where("_bad").drop("_bad")
+    """Rows without and with a ``reason``, written once so that the checks run once.
+
+    They are told apart when read: a folder for each kind would have every task sort its rows.
+    """
+    flagged.write.parquet(stage)
+    staged = flagged.sparkSession.read.schema(flagged.schema).parquet(stage)
+    return staged.where("reason IS NULL").drop("reason"), staged.where("reason IS NOT NULL")
 
 
 def rebuild_mart(users: DataFrame, events: DataFrame, orders: DataFrame, root: str, start, end, run_ts=None) -> DataFrame:

@@ -130,3 +130,11 @@ def test_profiles_and_orders_of_empty_tables(spark, tmp_path):
     assert rebuild.store_user_profiles(users, events, orders, str(tmp_path / "profiles")).count() == 0
     one = spark.createDataFrame([(1, "ann", "ann@example.com", None, dt.date(2025, 1, 1), None, None)], USERS)
     assert rebuild.store_user_profiles(one, events, orders, str(tmp_path / "profiles")).first()[4:] == (0, 0, None, 0, None, 0)
+
+
+def test_clean_and_bad_rows_are_written_as_they_come(spark, tmp_path):
+    rows = spark.createDataFrame([(1, None), (2, "bad"), (3, None)], "id long, reason string")
+    clean, bad = rebuild._clean_and_bad(rows, str(tmp_path / "stage"))
+    assert sorted(map(tuple, clean.collect())) == [(1,), (3,)] and [tuple(r) for r in bad.collect()] == [(2, "bad")]
+    # a folder for each kind would have every task sort its rows
+    assert not [f for f in (tmp_path / "stage").iterdir() if f.is_dir()]
