stream_events_ingest: write each new event once, next to others of its day

Symptom: Ingesting a batch took most of its time after the duplicates were gone, more so the more days and tasks the batch had.
Evidence: New events were written to a staging folder by day, read, written again to the table and read again to count them. Every task wrote its own file for each day: about 7,200 files for 2.3 million events of 602 days, and twice that counting the staging folder.
Fix: New events go straight to the table. They are first brought together by day, and Spark divides days that are large. Id range and number of rows are taken while writing, not by further reads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1450 -> 622 s, shuffle 2.14 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.39 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5751 -> 2394 s, shuffle 12.82 -> 25.45 GB, spill 0.00 -> 0.00 GB, read 35.19 -> 21.30 GB, longest task 35 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1183 -> 578 s, shuffle 2.02 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.26 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,8 +8,10 @@ Each micro-batch is merged by :func:`merge_event_batch`:
    were stored under; only the id column is read, and Parquet row groups
    whose id range misses the batch's are skipped;
 3. the remaining rows are appended under their own ``event_day``, however
-   late they arrive, each file sorted by ``event_id`` so its row-group
-   statistics stay narrow.
+   late they arrive. They are brought together by day and written once, so a
+   day gets few files whatever the number of tasks, and one with many events
+   is divided among tasks; each file is sorted by ``event_id`` so its
+   row-group statistics stay narrow.
 
 The stream reads in ingestion order, so the first stored copy of an event is
 its earliest. A replayed batch (after a stop between the write and the
@@ -21,7 +23,7 @@ sequential ids do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,26 +44,23 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 def merge_event_batch(batch: DataFrame, target: str) -> int:
     """Append the batch's events that are not stored yet; return how many were appended."""
     spark = batch.sparkSession
-    stage = fresh_dir(spark, "ingest")
+    stage, ids = fresh_dir(spark, "ingest"), Observation()
     first = deduplicate_events(batch).withColumn(DAY, F.to_date("event_date"))
-    first.write.parquet(f"{stage}/batch")
-    staged = spark.read.schema(INGESTED).parquet(f"{stage}/batch")
-    lo, hi = staged.agg(F.min("event_id"), F.max("event_id")).first()
+    first.observe(ids, F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).write.parquet(stage)
+    lo, hi = ids.get["lo"], ids.get["hi"]
     if lo is None:
         remove_own(spark, stage)
         return 0
+    new = read_ingested(spark, stage)
     if path_exists(spark, target):
         stored_ids = read_ingested(spark, target).select("event_id").filter(
             F.col("event_id").between(F.lit(lo), F.lit(hi)))
-        new = staged.join(stored_ids, "event_id", "left_anti").select(*EVENT_COLUMNS, DAY)
-    else:
-        new = staged
-    new.sortWithinPartitions(DAY, "event_id").write.partitionBy(DAY).parquet(f"{stage}/new")
-    fresh = spark.read.schema(INGESTED).parquet(f"{stage}/new")
-    fresh.write.mode("append").partitionBy(DAY).parquet(target)
-    appended = fresh.count()
+        new = new.join(stored_ids, "event_id", "left_anti").select(*EVENT_COLUMNS, DAY)
+    appended = Observation()
+    (new.hint("rebalance", DAY).observe(appended, F.count(F.lit(1)).alias("events"))
+     .sortWithinPartitions(DAY, "event_id").write.mode("append").partitionBy(DAY).parquet(target))
     remove_own(spark, stage)
-    return appended
+    return appended.get["events"]
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType,

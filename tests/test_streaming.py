@@ -140,3 +140,35 @@ def test_copy_with_another_date_is_recognised(spark, tmp_path):
     assert ingest.merge_event_batch(again, target) == 1
     rows = sorted((r["event_id"], r["event_day"]) for r in ingest.read_ingested(spark, target).collect())
     assert rows == [(1, dt.date(2025, 1, 1)), (2, dt.date(2025, 1, 2))]
+
+
+def made_up_events(first_id, days, per_day):
+    """Rows invented for the test: ``per_day`` events on each of ``days``, ids ascending from ``first_id``."""
+    at = [dt.datetime.combine(day, dt.time(12)) for day in days for _ in range(per_day)]
+    return [(first_id + i, 5, "click", t, "web", None, "{}", t) for i, t in enumerate(at)]
+
+
+def test_merge_writes_the_events_of_a_day_together(spark, tmp_path):
+    from martlet.schemas import EVENTS
+    target = tmp_path / "events"
+    days = [dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)]
+    # small partitions stay apart, as those of a large batch do
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert ingest.merge_event_batch(spark.createDataFrame(made_up_events(1, days, 100), EVENTS), str(target)) == 300
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [len(list(target.glob(f"event_day={day}/*.parquet"))) for day in days] == [1, 1, 1]
+
+
+def test_merge_of_no_events_and_of_events_without_id_or_date(spark, tmp_path):
+    from martlet.schemas import EVENTS
+    target = tmp_path / "events"
+    assert ingest.merge_event_batch(spark.createDataFrame([], EVENTS), str(target)) == 0
+    assert not target.exists()
+    t = dt.datetime(2025, 1, 1, 12)
+    rows = [(None, 5, "click", t, "web", None, "{}", t), (1, 5, None, None, None, None, None, t)]
+    assert ingest.merge_event_batch(spark.createDataFrame(rows, EVENTS), str(target)) == 2
+    assert ingest.merge_event_batch(spark.createDataFrame(rows[1:], EVENTS), str(target)) == 0
+    stored = ingest.read_ingested(spark, str(target)).select("event_id", "event_day").collect()
+    assert sorted(map(tuple, stored), key=str) == [(1, None), (None, dt.date(2025, 1, 1))]
