stream_daily_event_counts: read each batch of events once

Symptom: Keeping the counts current read every landed file twice.
Evidence: After a batch was stored, its files were read again in all columns, only to find the days whose counts had to change.
Fix: Storing a batch now also tells the days of its events, taken while they are written. They include days of events stored before, so counts left behind by a stop are still brought up to date.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1191 -> 623 s, shuffle 2.14 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 2.38 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5294 -> 2061 s, shuffle 12.85 -> 25.45 GB, spill 0.00 -> 0.00 GB, read 33.60 -> 14.51 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1349 -> 639 s, shuffle 2.03 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 2.26 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,7 +11,7 @@ their own day however late they land.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ COUNTS = T.StructType([
 ])
 
 
-def day_counts(events: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+def day_counts(events: DataFrame, days: Collection[dt.date]) -> DataFrame:
     """Counts per type of ``days`` in the ingested table; only those days' partitions are read."""
     return (
         events.where(F.col(DAY).isin(list(days)))
@@ -38,8 +38,8 @@ def day_counts(events: DataFrame, days: Sequence[dt.date]) -> DataFrame:
 def count_batch(batch: DataFrame, events_table: str, counts_table: str) -> None:
     """Merge a micro-batch into the events table and rewrite the counts of its days (at most the calendar's)."""
     spark = batch.sparkSession
-    merge_event_batch(batch, events_table)
-    days = [r[0] for r in batch.where("event_date IS NOT NULL").select(F.to_date("event_date")).distinct().collect()]
+    days: set[dt.date] = set()
+    merge_event_batch(batch, events_table, days)
     if days:
         (day_counts(read_ingested(spark, events_table), days).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(counts_table))

@@ -23,6 +23,8 @@ sequential ids do.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,13 +43,20 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INGESTED).parquet(path)
 
 
-def merge_event_batch(batch: DataFrame, target: str) -> int:
-    """Append the batch's events that are not stored yet; return how many were appended."""
+def merge_event_batch(batch: DataFrame, target: str, days: set[dt.date] | None = None) -> int:
+    """Append the batch's events that are not stored yet; return how many were appended.
+
+    ``days``, if given, receives the days of all events of the batch, stored
+    before or not: after a stop, what depends on these days may still be behind.
+    """
     spark = batch.sparkSession
-    stage, ids = fresh_dir(spark, "ingest"), Observation()
+    stage, seen = fresh_dir(spark, "ingest"), Observation()
     first = deduplicate_events(batch).withColumn(DAY, F.to_date("event_date"))
-    first.observe(ids, F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).write.parquet(stage)
-    lo, hi = ids.get["lo"], ids.get["hi"]
+    first.observe(seen, F.min("event_id").alias("lo"), F.max("event_id").alias("hi"),
+                  F.collect_set(DAY).alias("days")).write.parquet(stage)
+    lo, hi = seen.get["lo"], seen.get["hi"]
+    if days is not None:
+        days.update(seen.get["days"])
     if lo is None:
         remove_own(spark, stage)
         return 0

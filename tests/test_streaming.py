@@ -172,3 +172,32 @@ def test_merge_of_no_events_and_of_events_without_id_or_date(spark, tmp_path):
     assert ingest.merge_event_batch(spark.createDataFrame(rows[1:], EVENTS), str(target)) == 0
     stored = ingest.read_ingested(spark, str(target)).select("event_id", "event_day").collect()
     assert sorted(map(tuple, stored), key=str) == [(1, None), (None, dt.date(2025, 1, 1))]
+
+
+def counted(spark, rows, schema):
+    """``rows`` as a table, and an accumulator of how many of them were read from it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(passed), schema), read
+
+
+def test_counts_read_a_batch_once(spark, tmp_path):
+    from martlet.schemas import EVENTS
+    events, table = str(tmp_path / "events"), str(tmp_path / "counts")
+    day, next_day = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    rows = made_up_events(1, [day, next_day], 3)
+    rows += [rows[0], (99, 5, None, None, None, None, None, dt.datetime(2025, 1, 3))]
+    batch, read = counted(spark, rows, EVENTS)
+    counts.count_batch(batch, events, table)
+    assert read.value == len(rows)
+    expected = [(day, "click", 3), (next_day, "click", 3)]
+    assert sorted_rows(counts.read_counts(spark, table)) == expected
+    # a stop after the events were stored and before their days were counted
+    late = spark.createDataFrame(made_up_events(200, [day], 2), EVENTS)
+    ingest.merge_event_batch(late, events)
+    counts.count_batch(late, events, table)
+    assert sorted_rows(counts.read_counts(spark, table)) == [(day, "click", 5), (next_day, "click", 3)]
