stream_daily_metrics: read a batch twice, not four times, and store orders by day

Symptom: Keeping the mart current read all landed events and orders four times for each batch, and storing orders took longer with every day and task.
Evidence: Storing events and storing orders read the joint batch once each. Finding the days to update read it twice more. Each task also wrote its own file of orders for each day.
Fix: Storing events and orders now also tells the days of the batch, taken while it is written. New orders are brought together by day before they are stored, as events are. Keeping a copy of the batch on disk was tried too: one read fewer, but more CPU time and disk traffic.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1877 -> 878 s, shuffle 2.58 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 3.84 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6247 -> 3700 s, shuffle 15.46 -> 30.85 GB, spill 0.00 -> 0.00 GB, read 48.29 -> 23.22 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1640 -> 879 s, shuffle 2.46 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 3.70 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -43,6 +43,17 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INGESTED).parquet(path)
 
 
+def append_by_day(rows: DataFrame, target: str, day: str, key: str) -> int:
+    """Append ``rows`` to the table at ``target``, partitioned by ``day``; return how many there were.
+
+    The rows of a day are brought together, so that it gets few files; each is sorted by ``key``.
+    """
+    appended = Observation()
+    (rows.hint("rebalance", day).observe(appended, F.count(F.lit(1)).alias("rows"))
+     .sortWithinPartitions(day, key).write.mode("append").partitionBy(day).parquet(target))
+    return appended.get["rows"]
+
+
 def merge_event_batch(batch: DataFrame, target: str, days: set[dt.date] | None = None) -> int:
     """Append the batch's events that are not stored yet; return how many were appended.
 
@@ -65,11 +76,9 @@ def merge_event_batch(batch: DataFrame, target: str, days: set[dt.date] | None =
         stored_ids = read_ingested(spark, target).select("event_id").filter(
             F.col("event_id").between(F.lit(lo), F.lit(hi)))
         new = new.join(stored_ids, "event_id", "left_anti").select(*EVENT_COLUMNS, DAY)
-    appended = Observation()
-    (new.hint("rebalance", DAY).observe(appended, F.count(F.lit(1)).alias("events"))
-     .sortWithinPartitions(DAY, "event_id").write.mode("append").partitionBy(DAY).parquet(target))
+    appended = append_by_day(new, target, DAY, "event_id")
     remove_own(spark, stage)
-    return appended.get["events"]
+    return appended
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType,

@@ -18,7 +18,9 @@ idle days are present from the first moment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +29,7 @@ from martlet.operators.mart import daily_metrics
 from martlet.plans.mart_jobs import read_mart, upsert_daily_metrics
 from martlet.schemas import EVENTS, MART_COLUMNS, MART_ROW, ORDERS
 from martlet.sinks.storage import fresh_dir, path_exists, remove_own
-from martlet.streaming.ingest import DAY, INGESTED, file_stream, merge_event_batch
+from martlet.streaming.ingest import DAY, INGESTED, append_by_day, file_stream, merge_event_batch
 
 ORDER_DAY = "order_day"
 STORED_ORDERS = T.StructType(ORDERS.fields + [T.StructField(ORDER_DAY, T.DateType())])
@@ -38,25 +40,29 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def merge_order_batch(batch: DataFrame, target: str) -> None:
+def merge_order_batch(batch: DataFrame, target: str, days: set[dt.date] | None = None) -> None:
     """Append the batch's orders whose ``order_id`` is not stored yet, under their ``order_day``.
 
     Stored ids are checked within the batch's id range (only the id column,
     row groups skipped by their statistics), so a replayed batch adds nothing.
+    ``days``, if given, receives the days of all rows of the batch.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["order_id"]).withColumn(ORDER_DAY, F.to_date("order_date"))
-    stage = fresh_dir(spark, "orders")
-    rows.write.parquet(f"{stage}/batch")
-    staged = spark.read.schema(STORED_ORDERS).parquet(f"{stage}/batch")
-    lo, hi = staged.agg(F.min("order_id"), F.max("order_id")).first()
+    stage, seen = fresh_dir(spark, "orders"), Observation()
+    # staged as it came: a replay may keep another copy of a repeated order, so the days of all copies count
+    (batch.withColumn(ORDER_DAY, F.to_date("order_date"))
+     .observe(seen, F.min("order_id").alias("lo"), F.max("order_id").alias("hi"), F.collect_set(ORDER_DAY).alias("days"))
+     .write.parquet(stage))
+    lo, hi = seen.get["lo"], seen.get["hi"]
+    if days is not None:
+        days.update(seen.get["days"])
     if lo is not None:
+        new = spark.read.schema(STORED_ORDERS).parquet(stage).dropDuplicates(["order_id"])
         if path_exists(spark, target):
             stored = spark.read.schema(STORED_ORDERS).parquet(target).select("order_id").filter(
                 F.col("order_id").between(F.lit(lo), F.lit(hi)))
-            staged = staged.join(stored, "order_id", "left_anti").select(*STORED_ORDERS.fieldNames())
-        (staged.sortWithinPartitions(ORDER_DAY, "order_id")
-         .write.mode("append").partitionBy(ORDER_DAY).parquet(target))
+            new = new.join(stored, "order_id", "left_anti").select(*STORED_ORDERS.fieldNames())
+        append_by_day(new, target, ORDER_DAY, "order_id")
     remove_own(spark, stage)
 
 
@@ -103,16 +109,11 @@ class StreamingMart:
     def process(self, batch: DataFrame, _batch_id: int) -> None:
         events = batch.filter(F.col(KIND) == "event").select(*[f.name for f in EVENTS.fields])
         orders = batch.filter(F.col(KIND) == "order").select(*[f.name for f in ORDERS.fields])
-        merge_event_batch(events, self.events_table)
-        merge_order_batch(orders, self.orders_table)
-        touched = (
-            events.select(F.to_date("event_date").alias("report_date"))
-            .unionByName(orders.select(F.to_date("order_date").alias("report_date")))
-            .filter(F.col("report_date").between(F.lit(self.start), F.lit(self.end)))
-            .distinct()
-        )
+        touched: set[dt.date] = set()
+        merge_event_batch(events, self.events_table, touched)
+        merge_order_batch(orders, self.orders_table, touched)
         # days of the range, so few that the driver can hold them; only their folders are read
-        days = [day for (day,) in touched.collect()]
+        days = [day for day in touched if self.start <= day <= self.end]
         if not days:
             return
         ev, od = self._events().where(F.col(DAY).isin(days)), self._orders().where(F.col(ORDER_DAY).isin(days))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,3 +202,36 @@ def test_counts_read_a_batch_once(spark, tmp_path):
     ingest.merge_event_batch(late, events)
     counts.count_batch(late, events, table)
     assert sorted_rows(counts.read_counts(spark, table)) == [(day, "click", 5), (next_day, "click", 3)]
+
+
+def test_streaming_mart_reads_a_batch_once_for_events_and_once_for_orders(spark, tmp_path):
+    from martlet.schemas import EVENTS, ORDERS, USERS
+    t, root = dt.datetime, str(tmp_path)
+    day = dt.date(2025, 1, 1)
+    users = spark.createDataFrame([(5, "u", None, None, day, None, None)], USERS)
+    job = stream_mart.StreamingMart(spark, users, f"{root}/mart", f"{root}/events", f"{root}/orders", day, "2025-01-03")
+    job.initialize()
+
+    def both(events, orders):
+        """Events and orders in the form of the joint stream."""
+        return (stream_mart._tagged(spark.createDataFrame(events, EVENTS), "event")
+                .unionByName(stream_mart._tagged(spark.createDataFrame(orders, ORDERS), "order")))
+
+    # made-up orders: one landed twice, one without a date, one after the range
+    order = (1, 5, t(2025, 1, 3, 9), Decimal("10.00"), "USD", "completed", None)
+    orders = [order, order, (2, 5, None, Decimal("7.00"), "USD", "completed", None),
+              (3, 5, t(2025, 2, 1), Decimal("7.00"), "USD", "completed", None)]
+    joint = both(made_up_events(1, [day], 3), orders)
+    batch, read = counted(spark, [tuple(r) for r in joint.collect()], joint.schema)
+    job.process(batch, 0)
+    assert read.value == 2 * 7
+    expected = [(day, 3, 0, Decimal("0.00")), (dt.date(2025, 1, 2), 0, 0, Decimal("0.00")),
+                (dt.date(2025, 1, 3), 0, 1, Decimal("10.00"))]
+    measures = ("report_date", "total_events", "total_orders", "total_revenue")
+    assert sorted_rows(job.read().select(*measures)) == expected
+    # batches of one kind alone, and a replay
+    job.process(both([], [(4, 5, t(2025, 1, 2), Decimal("1.00"), "USD", "pending", None)]), 1)
+    job.process(both(made_up_events(10, [day], 1), []), 2)
+    job.process(batch, 3)
+    expected[0], expected[1] = (day, 4, 0, Decimal("0.00")), (dt.date(2025, 1, 2), 0, 1, Decimal("0.00"))
+    assert sorted_rows(job.read().select(*measures)) == expected
